@@ -15,7 +15,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthpanel.operators import quality
+from monthpanel.functions.periods import month_range_text
+from monthpanel.operators import (
+    analytics,
+    approx,
+    audit,
+    history,
+    identity,
+    profiles,
+    quality,
+    standardize,
+)
 from monthpanel.operators.consolidate import (
     decorate_gold,
     gold_frame,
@@ -28,11 +38,13 @@ from monthpanel.operators.window import (
     latest_period_frame,
     period_shift as _period_shift,
     trailing_window_counts,
+    cut_months,
     window_for,
 )
-from monthpanel.plans.layers import read_months, replace_table
+from monthpanel.plans.layers import read_months, replace_months, replace_table
 from monthpanel.session import lake_for
-from monthpanel.sources.tables import read_domain
+from monthpanel.sources import headers, manifest
+from monthpanel.sources.tables import read_domain, read_table
 from monthpanel.specs import (
     DOMAINS,
     GOLD_COLUMNS,
@@ -148,3 +160,221 @@ def gold_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     path = gold_table_path(lake_for(spark, root, "gold"))
     gold_person_month(spark, root)
     return quality.preview(read_gold(spark, path), n)
+
+
+# --- files and headers ----------------------------------------------------------------
+
+DEFAULT_MONTHS = ("2025-05", "2025-12")
+
+
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "landed_files")
+
+
+def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Domain files with month and domain; rejects two files per month-domain."""
+    man = manifest.file_manifest(_landed(spark, root))
+    manifest.check_unique_inputs(man)
+    return man
+
+
+def missing_inputs(spark: SparkSession, root: str, months: list[str] | None = None,
+                   cutoff: datetime | None = None) -> DataFrame:
+    months = months or month_range_text(*DEFAULT_MONTHS)
+    return manifest.missing_inputs(_landed(spark, root), months, cutoff)
+
+
+def late_file_report(spark: SparkSession, root: str) -> DataFrame:
+    return manifest.late_files(_landed(spark, root))
+
+
+def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    return headers.header_fields(_landed(spark, root))
+
+
+def header_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return headers.header_collisions(_landed(spark, root))
+
+
+def header_layouts(spark: SparkSession, root: str) -> DataFrame:
+    return headers.header_layouts(_landed(spark, root))
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    return headers.schema_drift(_landed(spark, root))
+
+
+def resolve_aliases(spark: SparkSession, root: str) -> DataFrame:
+    return headers.resolve_aliases(_landed(spark, root))
+
+
+# --- line profiles -------------------------------------------------------------------
+
+
+def _frames(spark: SparkSession, root: str) -> dict:
+    return {d: read_domain(spark, root, d) for d in DOMAINS}
+
+
+def normalize_ids(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.normalize_ids(_frames(spark, root))
+
+
+def id_format_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.id_format_profile(_frames(spark, root))
+
+
+def masked_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.masked_id_collisions(read_domain(spark, root, PAYROLL))
+
+
+def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.parse_amounts(read_domain(spark, root, PAYROLL))
+
+
+def amount_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.amount_parse_failures(read_domain(spark, root, PAYROLL))
+
+
+def occupation_labels(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.occupation_labels(read_domain(spark, root, REGISTRY))
+
+
+def payroll_duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.payroll_duplicate_conflicts(read_domain(spark, root, PAYROLL))
+
+
+def repeated_lines_by_file(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.repeated_lines_by_file([read_domain(spark, root, d) for d in DOMAINS])
+
+
+def period_coverage(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame:
+    return profiles.period_coverage(_frames(spark, root), months)
+
+
+def union_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return standardize.union_snapshots(read_domain(spark, root, REGISTRY))
+
+
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Split payroll into clean lines and a stored quarantine with reasons."""
+    store = lake_for(spark, root, "quarantine")
+    clean, held = profiles.split_quarantine(read_domain(spark, root, PAYROLL))
+    replace_months(held, os.path.join(store, "quarantine_remuneracao"))
+    replace_months(clean, os.path.join(store, "clean_remuneracao"))
+    stored = read_months(spark, os.path.join(store, "quarantine_remuneracao"))
+    return stored.select("file_id", "posicao", "cpf", "reason")
+
+
+# --- audits ---------------------------------------------------------------------------
+
+
+def join_audit(spark: SparkSession, root: str) -> DataFrame:
+    frames = _frames(spark, root)
+    months = window_for(frames[PAYROLL])
+    p, r, lv, n = (frames[d] for d in (PAYROLL, REGISTRY, LEAVE, NOTES))
+    gold_rows = person_month_panel(p, r, lv, n, months).count()
+    return audit.join_audit(frames, months, gold_rows)
+
+
+def gold_contract_check(spark: SparkSession, root: str) -> DataFrame:
+    return audit.contract_check(gold_window(spark, root))
+
+
+# --- history ---------------------------------------------------------------------------
+
+
+def _panel(spark: SparkSession, root: str, window: bool = True) -> DataFrame:
+    p, r, lv, n = _domains(spark, root)
+    return person_month_panel(p, r, lv, n, window_for(p) if window else None)
+
+
+def occupation_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.occupation_history(read_domain(spark, root, REGISTRY))
+
+
+def occupation_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.occupation_changes(read_domain(spark, root, REGISTRY))
+
+
+def tenure_by_person(spark: SparkSession, root: str) -> DataFrame:
+    return history.tenure_by_person(read_domain(spark, root, REGISTRY))
+
+
+def entries_and_exits(spark: SparkSession, root: str) -> DataFrame:
+    return history.entries_and_exits(read_domain(spark, root, PAYROLL))
+
+
+def pay_change_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    return history.pay_change(_panel(spark, root, window=False))
+
+
+def continuous_leave(spark: SparkSession, root: str) -> DataFrame:
+    months = window_for(read_domain(spark, root, PAYROLL))
+    return history.continuous_leave(read_domain(spark, root, LEAVE), months)
+
+
+def leave_days_by_person_month(spark: SparkSession, root: str) -> DataFrame:
+    return history.leave_days(read_domain(spark, root, LEAVE))
+
+
+def person_window_features(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.person_window_features(_panel(spark, root))
+
+
+# --- analytics ----------------------------------------------------------------------
+
+
+def agency_headcount(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.agency_headcount(read_domain(spark, root, REGISTRY))
+
+
+def agency_payroll_totals(spark: SparkSession, root: str) -> DataFrame:
+    p, r, lv, n = _domains(spark, root)
+    months = window_for(p)
+    panel = person_month_panel(p, r, lv, n, months)
+    return analytics.agency_payroll_totals(panel, cut_months(r, *months))
+
+
+def leave_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.leave_by_reason(read_domain(spark, root, LEAVE))
+
+
+def multi_role_persons(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.multi_role_persons(read_domain(spark, root, REGISTRY))
+
+
+def monthly_payroll_totals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_payroll_totals(_panel(spark, root, window=False))
+
+
+def notes_text_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.notes_text_profile(read_domain(spark, root, NOTES))
+
+
+def pay_percentiles_by_occupation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.pay_percentiles_by_occupation(_panel(spark, root))
+
+
+# --- estimates and samples ------------------------------------------------------------
+
+
+def approx_distinct_persons(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_persons(read_domain(spark, root, PAYROLL))
+
+
+def approx_pay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_pay_quantiles(_panel(spark, root))
+
+
+def approx_top_occupations(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_occupations(_panel(spark, root))
+
+
+def sample_gold_by_occupation(spark: SparkSession, root: str, fraction: float = 0.1,
+                              seed: int = 42) -> DataFrame:
+    sample = approx.sample_by_group(_panel(spark, root), "grupo_ocupacao", fraction, seed)
+    return sample.select("cpf_norm", "posicao", "grupo_ocupacao", "remuneracao_basica_bruta_r_num")
+
+
+def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return identity.identity_clusters(_frames(spark, root))

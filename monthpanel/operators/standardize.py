@@ -127,3 +127,11 @@ def union_snapshots(lines: DataFrame, spec: DomainSpec = REGISTRY) -> DataFrame:
         F.col("funcao"),
         F.col("cod_org_lotacao"),
     )
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+UNION_SNAPSHOTS_SQL = """
+SELECT posicao, coalesce(cpf, cpf_servidor) AS id_text, coalesce(cargo, descricao_cargo) AS occupation_text,
+       funcao, cod_org_lotacao
+FROM registry_lines"""

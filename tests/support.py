@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timezone
 
 import duckdb
 
@@ -22,6 +23,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None

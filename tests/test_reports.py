@@ -2,8 +2,9 @@ import pytest
 from support import assert_same, duck
 
 from monthpanel import jobs
-from monthpanel.operators import quality, rollups, window
+from monthpanel.operators import analytics, audit, history, profiles, quality, rollups, standardize, window
 from monthpanel.operators.consolidate import GOLD_BY_PORTAL_ID_SQL
+from monthpanel.sources import manifest
 
 CASES = [
     ("latest_period", window.LATEST_PERIOD_SQL),
@@ -17,6 +18,37 @@ CASES = [
     ("null_counts", quality.NULL_COUNTS_SQL),
     ("occupation_counts", quality.OCCUPATION_COUNTS_SQL),
     ("top_occupations", quality.TOP_OCCUPATIONS_SQL),
+    ("file_manifest", manifest.FILE_MANIFEST_SQL),
+    ("missing_inputs", manifest.MISSING_INPUTS_SQL),
+    ("late_file_report", manifest.LATE_FILE_REPORT_SQL),
+    ("normalize_ids", profiles.NORMALIZE_IDS_SQL),
+    ("id_format_profile", profiles.ID_FORMAT_PROFILE_SQL),
+    ("masked_id_collisions", profiles.MASKED_ID_COLLISIONS_SQL),
+    ("parse_amounts", profiles.PARSE_AMOUNTS_SQL),
+    ("amount_parse_failures", profiles.AMOUNT_PARSE_FAILURES_SQL),
+    ("occupation_labels", profiles.OCCUPATION_LABELS_SQL),
+    ("payroll_duplicate_conflicts", profiles.PAYROLL_DUPLICATE_CONFLICTS_SQL),
+    ("repeated_lines_by_file", profiles.REPEATED_LINES_BY_FILE_SQL),
+    ("period_coverage", profiles.PERIOD_COVERAGE_SQL),
+    ("union_snapshots", standardize.UNION_SNAPSHOTS_SQL),
+    ("quarantine_rows", profiles.QUARANTINE_ROWS_SQL),
+    ("join_audit", audit.JOIN_AUDIT_SQL),
+    ("gold_contract_check", audit.GOLD_CONTRACT_CHECK_SQL),
+    ("occupation_history", history.OCCUPATION_HISTORY_SQL),
+    ("occupation_changes", history.OCCUPATION_CHANGES_SQL),
+    ("tenure_by_person", history.TENURE_BY_PERSON_SQL),
+    ("entries_and_exits", history.ENTRIES_AND_EXITS_SQL),
+    ("continuous_leave", history.CONTINUOUS_LEAVE_SQL),
+    ("leave_days_by_person_month", history.LEAVE_DAYS_BY_PERSON_MONTH_SQL),
+    ("pay_change_month_over_month", analytics.PAY_CHANGE_MONTH_OVER_MONTH_SQL),
+    ("person_window_features", analytics.PERSON_WINDOW_FEATURES_SQL),
+    ("agency_headcount", analytics.AGENCY_HEADCOUNT_SQL),
+    ("agency_payroll_totals", analytics.AGENCY_PAYROLL_TOTALS_SQL),
+    ("leave_by_reason", analytics.LEAVE_BY_REASON_SQL),
+    ("multi_role_persons", analytics.MULTI_ROLE_PERSONS_SQL),
+    ("monthly_payroll_totals", analytics.MONTHLY_PAYROLL_TOTALS_SQL),
+    ("notes_text_profile", analytics.NOTES_TEXT_PROFILE_SQL),
+    ("pay_percentiles_by_occupation", analytics.PAY_PERCENTILES_BY_OCCUPATION_SQL),
 ]
 
 
