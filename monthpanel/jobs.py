@@ -41,6 +41,7 @@ from monthpanel.operators.window import (
     cut_months,
     window_for,
 )
+from monthpanel.plans import refresh
 from monthpanel.plans.layers import read_months, replace_months, replace_table
 from monthpanel.session import lake_for
 from monthpanel.sources import headers, manifest
@@ -378,3 +379,132 @@ def sample_gold_by_occupation(spark: SparkSession, root: str, fraction: float =
 
 def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity.identity_clusters(_frames(spark, root))
+
+
+# --- stored layers -----------------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {d.name: read_domain(spark, root, d) for d in DOMAINS}
+
+
+def _store(spark: SparkSession, root: str, job: str, prefix: str = SOURCE_PREFIX) -> refresh.Store:
+    return refresh.Store(lake_for(spark, root, job), prefix)
+
+
+def _write_silver(spark: SparkSession, root: str, spec, frame: DataFrame) -> DataFrame:
+    path = _store(spark, root, "silver").silver(spec)
+    replace_months(frame, path)
+    return read_months(spark, path)
+
+
+def silver_payroll(spark: SparkSession, root: str) -> DataFrame:
+    """Stored silver payroll: one whole line per key, plus its amounts."""
+    lines = read_domain(spark, root, PAYROLL)
+    stored = _write_silver(spark, root, PAYROLL, standardize.payroll_survivors(lines, keep_raw=True))
+    return stored.select("cpf_norm", "posicao", *standardize.amount_names(PAYROLL))
+
+
+def silver_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Stored silver registry: one line per key with its occupation group."""
+    lines = read_domain(spark, root, REGISTRY)
+    stored = _write_silver(spark, root, REGISTRY, standardize.registry_survivors(lines))
+    return stored.select("cpf_norm", "posicao", "grupo_ocupacao")
+
+
+def silver_leave(spark: SparkSession, root: str) -> DataFrame:
+    stored = _write_silver(spark, root, LEAVE, standardize.silver_leave(read_domain(spark, root, LEAVE)))
+    return stored.select("file_id", "posicao", "cpf", "cpf_norm", "descricao_do_afastamento",
+                         "tem_afastamento")
+
+
+def silver_notes(spark: SparkSession, root: str) -> DataFrame:
+    stored = _write_silver(spark, root, NOTES, standardize.silver_notes(read_domain(spark, root, NOTES)))
+    return stored.select("file_id", "posicao", "cpf_norm", "observacao")
+
+
+def bronze_ingest(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
+    """Store every landed domain file in bronze; returns stored lines per file."""
+    store = _store(spark, root, "bronze")
+    landed = _landed(spark, root)
+    refresh.ingest_bronze(store, _lines(spark, root), refresh.plan_files(landed), run_ts)
+    return refresh.bronze_file_counts(spark, store, manifest.file_manifest(landed))
+
+
+MONTH_SLICE_COLUMNS = (
+    "posicao", "source_file", "cpf", "nome", "remuneracao_basica_bruta_r",
+    "remuneracao_apos_deducoes_obrigatorias_r", "irrf_r", "demais_deducoes_r",
+    "total_de_verbas_indenizatorias_r",
+)
+
+
+def month_slice(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """All bronze payroll lines of one month, queried with SQL over the layer."""
+    payroll = read_domain(spark, root, PAYROLL)
+    month = month or latest_period_value(payroll)
+    store = _store(spark, root, "bronze")
+    files = [f for f in refresh.plan_files(_landed(spark, root), months=[month])
+             if f["domain"] == PAYROLL.name]
+    refresh.ingest_bronze(store, _lines(spark, root), files)
+    read_months(spark, store.bronze(PAYROLL)).createOrReplaceTempView("bronze_payroll_layer")
+    cols = ", ".join(MONTH_SLICE_COLUMNS)
+    return spark.sql(
+        f"SELECT {cols} FROM bronze_payroll_layer WHERE posicao = :m", args={"m": month}
+    )
+
+
+def latest_period_value(payroll: DataFrame) -> str:
+    from monthpanel.operators.window import latest_period as _latest
+
+    return _latest(payroll)
+
+
+def incremental_load(spark: SparkSession, root: str, cutoffs: list[datetime] | None = None
+                     ) -> DataFrame:
+    """Bronze loaded by a series of runs; only new files are stored each run."""
+    store = _store(spark, root, "incremental")
+    cutoffs = cutoffs or default_cutoffs()
+    return refresh.load_new_files(spark, _landed(spark, root), _lines(spark, root), store, cutoffs)
+
+
+def default_cutoffs() -> list[datetime]:
+    """The 15th of each month from 2025-07 to 2026-03, 00:00 UTC."""
+    from datetime import timezone
+
+    months = month_range_text("2025-07", "2026-03")
+    return [datetime(int(m[:4]), int(m[5:]), 15, tzinfo=timezone.utc) for m in months]
+
+
+def reload_months(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame:
+    """Build all layers twice, then reload the named months; bronze counts back."""
+    months = months or ["2025-08", "2025-11"]
+    store = _store(spark, root, "reload")
+    landed, lines = _landed(spark, root), _lines(spark, root)
+    for _ in range(2):
+        refresh.refresh_all(spark, landed, lines, store)
+    refresh.reload_months(spark, landed, lines, store, months)
+    return (
+        refresh.bronze_file_counts(spark, store)
+        .groupBy("domain", "posicao")
+        .agg(F.sum("lines").cast("bigint").alias("lines"))
+    )
+
+
+def end_to_end_refresh(spark: SparkSession, root: str, prefix: str = SOURCE_PREFIX,
+                       run_ts: datetime | None = None) -> DataFrame:
+    """Landed files to gold and its reports; returns stored gold."""
+    store = _store(spark, root, "refresh", prefix)
+    gold = refresh.refresh_all(spark, _landed(spark, root), _lines(spark, root), store, run_ts)
+    reports = os.path.join(store.root, "reports")
+    quality.gold_summary(gold).write.mode("overwrite").parquet(os.path.join(reports, "gold_summary"))
+    quality.top_occupations(gold).write.mode("overwrite").parquet(
+        os.path.join(reports, "top_occupations"))
+    return read_gold(spark, store.gold)
+
+
+def layer_catalog(spark: SparkSession, root: str, prefix: str = SOURCE_PREFIX) -> DataFrame:
+    """Register the layers of a full build in a namespace and list them."""
+    end_to_end_refresh(spark, root, prefix)
+    store = _store(spark, root, "refresh", prefix)
+    tag = os.path.basename(os.path.dirname(store.root)).replace("-", "_").replace(".", "_")
+    return refresh.register_catalog(spark, store, f"layers_{tag}")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from monthpanel.functions.amounts import parse_amount
 from monthpanel.functions.ids import normalize_id
 from monthpanel.functions.text import upper_label
+from monthpanel.operators.sqlparts import REGISTRY_ID_SQL, REGISTRY_OCC_SQL, amount_sql, cpf_norm_sql
 from monthpanel.specs import KEY, LEAVE, MONTH, NOTES, PAYROLL, REGISTRY, DomainSpec
 
 
@@ -135,3 +136,24 @@ UNION_SNAPSHOTS_SQL = """
 SELECT posicao, coalesce(cpf, cpf_servidor) AS id_text, coalesce(cargo, descricao_cargo) AS occupation_text,
        funcao, cod_org_lotacao
 FROM registry_lines"""
+
+SILVER_PAYROLL_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY cpf_norm, posicao ORDER BY
+    {", ".join(f"{c}_num DESC NULLS LAST" for c in PAYROLL.amount_columns)}) AS rn
+  FROM (SELECT {cpf_norm_sql('cpf')} AS cpf_norm, posicao,
+               {", ".join(f"{amount_sql(c)} AS {c}_num" for c in PAYROLL.amount_columns)}
+        FROM payroll_lines))
+WHERE rn = 1"""
+
+SILVER_REGISTRY_SQL = f"""
+SELECT {cpf_norm_sql(REGISTRY_ID_SQL)} AS cpf_norm, posicao, min({REGISTRY_OCC_SQL}) AS grupo_ocupacao
+FROM registry_lines GROUP BY ALL"""
+
+SILVER_LEAVE_SQL = f"""
+SELECT file_id, posicao, cpf, {cpf_norm_sql('cpf')} AS cpf_norm, descricao_do_afastamento,
+       CAST(1 AS INTEGER) AS tem_afastamento
+FROM leave_lines"""
+
+SILVER_NOTES_SQL = f"""
+SELECT file_id, posicao, {cpf_norm_sql('cpf')} AS cpf_norm, observacao FROM note_lines"""
