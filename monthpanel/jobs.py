@@ -41,7 +41,8 @@ from monthpanel.operators.window import (
     cut_months,
     window_for,
 )
-from monthpanel.plans import refresh
+from monthpanel.plans import merge, refresh
+from monthpanel.streaming import ingest as streaming
 from monthpanel.plans.layers import read_months, replace_months, replace_table
 from monthpanel.session import lake_for
 from monthpanel.sources import headers, manifest
@@ -508,3 +509,56 @@ def layer_catalog(spark: SparkSession, root: str, prefix: str = SOURCE_PREFIX) -
     store = _store(spark, root, "refresh", prefix)
     tag = os.path.basename(os.path.dirname(store.root)).replace("-", "_").replace(".", "_")
     return refresh.register_catalog(spark, store, f"layers_{tag}")
+
+
+# --- month-by-month merges -------------------------------------------------------------
+
+
+def occupation_history_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Occupation runs maintained by merging registry months as they landed."""
+    out = merge.merge_in_arrival_order(
+        spark, _landed(spark, root), read_domain(spark, root, REGISTRY),
+        lake_for(spark, root, "occupation_merge"), merge.merge_occupation_month,
+    )
+    return out.select("cpf_norm", "grupo_ocupacao", "valid_from", "valid_to", "months")
+
+
+def person_latest_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Current profile per person, upserted month by month."""
+    out = merge.merge_in_arrival_order(
+        spark, _landed(spark, root), read_domain(spark, root, REGISTRY),
+        lake_for(spark, root, "profile_merge"), merge.merge_profile_month,
+    )
+    return out.select("cpf_norm", "first_posicao", "last_posicao", "grupo_ocupacao",
+                      "cod_org_lotacao", "months")
+
+
+# --- streaming ---------------------------------------------------------------------------
+
+
+def stream_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files streamed into bronze; stored lines per domain file."""
+    store = _store(spark, root, "stream_bronze")
+    landed = streaming.read_stream(spark, root, "landed_files.parquet")
+    streaming.stream_bronze(spark, landed, _lines(spark, root), store,
+                            os.path.join(store.root, "_checkpoint"))
+    counts = refresh.bronze_file_counts(spark, store, manifest.file_manifest(_landed(spark, root)))
+    return counts.select("file_id", "domain", "posicao", "lines")
+
+
+def stream_leave_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running leave flags and counts from leave lines read as a stream."""
+    base = lake_for(spark, root, "stream_leave")
+    lines = streaming.read_stream(spark, root, "leave_lines.parquet")
+    updates = os.path.join(base, "updates")
+    streaming.stream_leave_counts(spark, lines, updates, os.path.join(base, "_checkpoint"))
+    return streaming.current_leave_counts(spark, updates)
+
+
+def stream_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Gold kept current as landed files stream in."""
+    store = _store(spark, root, "stream_gold")
+    landed = streaming.read_stream(spark, root, "landed_files.parquet")
+    streaming.stream_gold(spark, landed, _lines(spark, root), store,
+                          os.path.join(store.root, "_checkpoint"))
+    return streaming.current_gold(spark, store)

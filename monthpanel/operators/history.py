@@ -48,7 +48,12 @@ def occupation_history(registry: DataFrame) -> DataFrame:
     not the previous calendar month or has another group (null equals null);
     a running sum of run starts numbers the runs.
     """
-    g = person_month_groups(registry)
+    return runs_of_groups(person_month_groups(registry))
+
+
+def runs_of_groups(groups: DataFrame) -> DataFrame:
+    """Occupation runs from per-(person, month) groups (any stored state)."""
+    g = groups.withColumn(MI, month_index(MONTH))
     w = Window.partitionBy(KEY).orderBy(MI)
     starts = g.withColumn(
         "_start",

@@ -417,3 +417,5 @@ SELECT p.posicao, f.file_path AS source_file, p.cpf, p.nome, p.remuneracao_basic
        p.total_de_verbas_indenizatorias_r
 FROM payroll_lines p JOIN landed_files f USING (file_id)
 WHERE p.posicao = (SELECT max(posicao) FROM payroll_lines)"""
+
+STREAM_BRONZE_INGEST_SQL = f"SELECT file_id, domain, posicao, lines FROM ({BRONZE_INGEST_SQL})"

@@ -1 +1 @@
-"""Streaming of the monthly snapshot engine."""
+"""Structured Streaming jobs: files and lines read as they arrive."""
