@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from monthpanel.functions.periods import month_range_text
 from monthpanel.operators import (
     analytics,
+    anomaly,
     approx,
     audit,
     history,
@@ -25,6 +26,7 @@ from monthpanel.operators import (
     profiles,
     quality,
     standardize,
+    titles,
 )
 from monthpanel.operators.consolidate import (
     decorate_gold,
@@ -562,3 +564,16 @@ def stream_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     streaming.stream_gold(spark, landed, _lines(spark, root), store,
                           os.path.join(store.root, "_checkpoint"))
     return streaming.current_gold(spark, store)
+
+
+# --- purpose-built analyses ---------------------------------------------------------------
+
+
+def pay_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Robust pay anomaly scores over every payroll month of gold."""
+    return anomaly.pay_anomaly_scores(_panel(spark, root, window=False))
+
+
+def occupation_title_grouping(spark: SparkSession, root: str) -> DataFrame:
+    """Registry job titles grouped into standard occupation labels."""
+    return titles.occupation_title_grouping(read_domain(spark, root, REGISTRY))
