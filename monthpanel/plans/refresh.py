@@ -122,15 +122,19 @@ def bronze_frame(lines: DataFrame, files: list[dict], layout: tuple[str, ...], d
     """Lines of some files of one header layout, unchanged, plus lineage.
 
     Only the layout's own columns are kept (absent header columns are not
-    invented); all values stay text.
+    invented); a file without a header line keeps every domain column. All
+    values stay text. ``posicao`` is the month of the file's folder, so each
+    file owns its month partition even when a line records another month.
     """
     ids = [f["file_id"] for f in files]
     paths = F.create_map(*[x for f in files for x in (F.lit(f["file_id"]), F.lit(f["file_path"]))])
-    cols = [c for c in layout if c in lines.columns and c not in ("file_id",) + LINEAGE]
+    months = F.create_map(*[x for f in files for x in (F.lit(f["file_id"]), F.lit(f[MONTH]))])
+    names = layout or tuple(lines.columns)
+    cols = [c for c in names if c in lines.columns and c not in ("file_id",) + LINEAGE]
     return lines.where(F.col("file_id").isin(ids)).select(
         "file_id",
         *[F.col(c).cast("string") for c in cols],
-        F.col(MONTH),
+        months[F.col("file_id")].alias(MONTH),
         F.lit(domain).alias("source_domain"),
         paths[F.col("file_id")].alias("source_file"),
         F.lit(run_ts).cast("timestamp").alias("ingestion_ts"),
@@ -177,7 +181,7 @@ def bronze_file_counts(spark: SparkSession, store: Store, files: DataFrame | Non
         )
     if files is None:
         return out
-    counts = out.select("file_id", "lines")
+    counts = out.groupBy("file_id").agg(F.sum("lines").alias("lines"))
     return files.join(counts, "file_id", "left").select(
         "file_id", "domain", MONTH, F.col("file_path").alias("source_file"),
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),

@@ -47,7 +47,10 @@ def file_layouts(landed: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("position", "clean_name"))).alias("_f"))
         .select("file_id", F.transform("_f", lambda x: x["clean_name"]).alias("layout_columns"))
     )
-    return man.join(ordered, "file_id", "left")
+    # a file without a header line has an empty layout
+    return man.join(ordered, "file_id", "left").withColumn(
+        "layout_columns", F.coalesce("layout_columns", F.array().cast("array<string>"))
+    )
 
 
 def header_layouts(landed: DataFrame) -> DataFrame:
