@@ -293,6 +293,7 @@ def load_new_files(spark: SparkSession, landed: DataFrame, lines: dict[str, Data
     replaces are idempotent, so nothing is stored twice.
     ``fail_after_write_in_run`` simulates such a stop (for tests).
     """
+    planned = {f["file_id"]: f for f in plan_files(landed)}
     for run, cutoff in enumerate(cutoffs, start=1):
         man = file_manifest(landed, ("landed_ts",)).where(F.col("landed_ts") <= F.lit(cutoff))
         if table_exists(spark, store.progress):
@@ -300,7 +301,7 @@ def load_new_files(spark: SparkSession, landed: DataFrame, lines: dict[str, Data
         new_ids = [r.file_id for r in man.select("file_id").collect()]
         if not new_ids:
             continue
-        files = plan_files(landed, file_ids=new_ids)
+        files = [planned[i] for i in new_ids]
         ingest_bronze(store, lines, files)
         if fail_after_write_in_run == run:
             raise RuntimeError(f"stopped after the bronze writes of run {run}")
