@@ -145,20 +145,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def rank_within_groups(df: DataFrame, groups: list[str], value: str) -> DataFrame:
-    """Attach ``_rank`` (0-based, ascending ``value``) within each group.
-
-    The rows are range-partitioned and sorted on (groups, value), so a large
-    group is spread over many consecutive partitions instead of one task.
-    Each partition numbers its rows in order; per-(partition, group) counts
-    then give every partition the offset of its first row within the group.
-    The ranked rows are checkpointed once, so both uses of them see the same
-    partitioning.
+def rank_within_groups(df: DataFrame, groups: list[str], order: list[str]
+                       ) -> tuple[DataFrame, DataFrame]:
+    """Attach ``_rank`` (0-based, ascending ``order``) within each group.
+
+    The rows are range-partitioned and sorted on (groups, order), so a large
+    group is spread over many consecutive partitions instead of one task;
+    ``order`` should end with a near-unique tiebreaker so that even a run of
+    equal values can be split. Each partition numbers its rows in order, and
+    per-(partition, group) counts give every partition the offset of its
+    first row within the group. The numbered rows are checkpointed once, so
+    every later use sees the same partitioning.
+
+    Returns the ranked rows and the small per-(partition, group) segment
+    table (``_pid``, groups, ``_cnt``).
     """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     ordered = (
-        df.repartitionByRange(parts, *groups, value)
-        .sortWithinPartitions(*groups, value)
+        df.repartitionByRange(parts, *groups, *order)
+        .sortWithinPartitions(*groups, *order)
         .withColumns({"_pid": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     ordered = cut_lineage(ordered)
@@ -170,9 +176,10 @@ def rank_within_groups(df: DataFrame, groups: list[str], value: str) -> DataFram
     )
     seg = seg.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     out = join_null_safe(ordered, seg.select("_pid", *groups, "_first", "_offset"), ["_pid", *groups])
-    return out.withColumn("_rank", F.col("_offset") + F.col("_row") - F.col("_first")).drop(
+    ranked = out.withColumn("_rank", F.col("_offset") + F.col("_row") - F.col("_first")).drop(
         "_pid", "_row", "_first", "_offset"
     )
+    return ranked, seg.select("_pid", *groups, "_cnt")
 
 
 def exact_percentiles(
@@ -181,27 +188,32 @@ def exact_percentiles(
     """Exact percentiles with linear interpolation, per group.
 
     ``p_q`` is the value at position ``q * (n - 1)`` (from 0) of the sorted
-    non-null values, interpolated between its neighbours. Only the two rows
-    around each position are kept after ranking, so the final aggregate is
-    tiny whatever the group sizes.
+    non-null values, interpolated between its neighbours. Group sizes come
+    from the small segment table; the ranked rows are joined only on
+    (group, rank) against the few ranks needed, a key that spreads evenly, so
+    no step gathers a large group in one task.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*groups, value)
-    ranked = rank_within_groups(vals, groups, value)
-    sizes = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("persons"))
-    r = join_null_safe(ranked, sizes, groups)
-    aggs = []
-    for name, q in qs.items():
-        pos = F.lit(q) * (F.col("persons") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs.append(F.max(F.when(F.col("_rank") == lo, F.col(value))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(F.col("_rank") == hi, F.col(value))).alias(f"_{name}_hi"))
-        aggs.append(F.first(pos - lo).alias(f"_{name}_f"))
-    keep = F.lit(False)
-    for q in qs.values():
-        pos = F.lit(q) * (F.col("persons") - 1)
-        keep = keep | (F.col("_rank") == F.floor(pos)) | (F.col("_rank") == F.ceil(pos))
-    picked = r.where(keep).groupBy(*groups).agg(F.first("persons").alias("persons"), *aggs)
-    return picked.select(
+    vals = df.where(F.col(value).isNotNull()).select(
+        *groups, value, F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tb")
+    )
+    ranked, seg = rank_within_groups(vals, groups, [value, "_tb"])
+    sizes = seg.groupBy(*groups).agg(F.sum("_cnt").alias("persons"))
+    pos = {n: F.lit(q) * (F.col("persons") - 1) for n, q in qs.items()}
+    wanted = sizes.select(
+        *groups,
+        F.explode(F.array_distinct(F.array(
+            *[F.floor(p) for p in pos.values()], *[F.ceil(p) for p in pos.values()]
+        ))).alias("_rank"),
+    )
+    picked = join_null_safe(ranked.select(*groups, "_rank", value), wanted, [*groups, "_rank"])
+    with_n = join_null_safe(picked, sizes, groups)
+    aggs = [F.first("persons").alias("persons")]
+    for n, p in pos.items():
+        aggs.append(F.max(F.when(F.col("_rank") == F.floor(p), F.col(value))).alias(f"_{n}_lo"))
+        aggs.append(F.max(F.when(F.col("_rank") == F.ceil(p), F.col(value))).alias(f"_{n}_hi"))
+        aggs.append(F.first(p - F.floor(p)).alias(f"_{n}_f"))
+    per_group = with_n.groupBy(*groups).agg(*aggs)
+    return per_group.select(
         *groups,
         "persons",
         *[

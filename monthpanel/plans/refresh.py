@@ -395,11 +395,10 @@ FROM ({DOMAIN_FILES_SQL}) f LEFT JOIN ({_DOMAIN_LINES_SQL}) l USING (file_id)"""
 INCREMENTAL_LOAD_SQL = f"""
 WITH runs AS (
   SELECT row_number() OVER (ORDER BY t) AS run, t
-  FROM (SELECT CAST(x AS TIMESTAMPTZ) AS t
-        FROM range(TIMESTAMP '2025-07-15', TIMESTAMP '2026-03-16', INTERVAL 1 MONTH) r(x)))
+  FROM (SELECT x AS t FROM range(TIMESTAMP '2025-07-15', TIMESTAMP '2026-03-16', INTERVAL 1 MONTH) r(x)))
 SELECT f.file_id, f.domain, f.posicao, CAST(min(r.run) AS INTEGER) AS first_run,
        coalesce(any_value(l.n), 0) AS lines
-FROM ({DOMAIN_FILES_SQL}) f JOIN runs r ON f.landed_ts <= r.t
+FROM ({DOMAIN_FILES_SQL}) f JOIN runs r ON (f.landed_ts AT TIME ZONE 'UTC') <= r.t
 LEFT JOIN ({_DOMAIN_LINES_SQL}) l USING (file_id)
 GROUP BY f.file_id, f.domain, f.posicao"""
 

@@ -162,6 +162,7 @@ WHERE NOT EXISTS (SELECT 1 FROM ({DOMAIN_FILES_SQL}) f
 
 LATE_FILE_REPORT_SQL = f"""
 WITH f AS ({DOMAIN_FILES_SQL})
-SELECT a.file_id, a.domain, a.posicao, a.landed_ts, count(*) AS later_months_before
+SELECT a.file_id, a.domain, a.posicao, a.landed_ts AT TIME ZONE 'UTC' AS landed_ts,
+       count(*) AS later_months_before
 FROM f a JOIN f b ON a.domain = b.domain AND b.posicao > a.posicao AND b.landed_ts < a.landed_ts
 GROUP BY ALL"""
