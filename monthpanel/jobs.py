@@ -486,8 +486,9 @@ def reload_months(spark: SparkSession, root: str, months: list[str] | None = Non
     for _ in range(2):
         refresh.refresh_all(spark, landed, lines, store)
     refresh.reload_months(spark, landed, lines, store, months)
+    per_file = refresh.bronze_file_counts(spark, store, manifest.file_manifest(landed))
     return (
-        refresh.bronze_file_counts(spark, store)
+        per_file.where(F.col("lines") > 0)
         .groupBy("domain", "posicao")
         .agg(F.sum("lines").cast("bigint").alias("lines"))
     )

@@ -34,6 +34,34 @@ def replace_months(df: DataFrame, path: str, fmt: str = FORMAT) -> None:
     )
 
 
+def replace_partitions(df: DataFrame, path: str, columns: list[str], fmt: str = FORMAT) -> None:
+    """Overwrite only the partitions (of ``columns``) present in the data."""
+    (
+        df.write.format(fmt)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*columns)
+        .save(path)
+    )
+
+
+def list_partition_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Directories matching a glob, from the file system listing only."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jpath)
+    return [str(st.getPath().toString()) for st in (found or []) if st.isDirectory()]
+
+
+def empty_partition(spark: SparkSession, schema, path: str) -> None:
+    """Overwrite one partition folder with no rows."""
+    from pyspark.sql.types import StructType
+
+    empty = spark.createDataFrame([], StructType(list(schema.fields)))
+    empty.write.format(FORMAT).mode("overwrite").save(path)
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = FORMAT) -> None:
     (
         df.write.format(fmt)

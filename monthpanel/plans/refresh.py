@@ -29,7 +29,16 @@ from monthpanel.operators.standardize import (
     silver_notes,
 )
 from monthpanel.operators.window import cut_months, window_bounds
-from monthpanel.plans.layers import empty_month, read_months, replace_months, replace_table, table_exists
+from monthpanel.plans.layers import (
+    empty_month,
+    empty_partition,
+    list_partition_dirs,
+    read_months,
+    replace_months,
+    replace_partitions,
+    replace_table,
+    table_exists,
+)
 from monthpanel.sources.headers import file_layouts, header_collisions
 from monthpanel.sources.manifest import DOMAIN_FILES_SQL, check_unique_inputs, file_manifest
 from monthpanel.specs import (
@@ -123,45 +132,61 @@ def bronze_frame(lines: DataFrame, files: list[dict], layout: tuple[str, ...], d
 
     Only the layout's own columns are kept (absent header columns are not
     invented); a file without a header line keeps every domain column. All
-    values stay text. ``posicao`` is the month of the file's folder, so each
-    file owns its month partition even when a line records another month.
+    values stay text; each line keeps the month it records.
     """
     ids = [f["file_id"] for f in files]
     paths = F.create_map(*[x for f in files for x in (F.lit(f["file_id"]), F.lit(f["file_path"]))])
-    months = F.create_map(*[x for f in files for x in (F.lit(f["file_id"]), F.lit(f[MONTH]))])
     names = layout or tuple(lines.columns)
     cols = [c for c in names if c in lines.columns and c not in ("file_id",) + LINEAGE]
     return lines.where(F.col("file_id").isin(ids)).select(
-        "file_id",
         *[F.col(c).cast("string") for c in cols],
-        months[F.col("file_id")].alias(MONTH),
         F.lit(domain).alias("source_domain"),
         paths[F.col("file_id")].alias("source_file"),
         F.lit(run_ts).cast("timestamp").alias("ingestion_ts"),
+        F.col(MONTH),
+        F.col("file_id"),
     )
 
 
+def _file_partitions(spark: SparkSession, table: str, file_id: int) -> set[str]:
+    return set(list_partition_dirs(spark, os.path.join(table, f"{MONTH}=*", f"file_id={file_id}")))
+
+
 def ingest_bronze(store: Store, lines: dict[str, DataFrame], files: list[dict],
                   run_ts: datetime | None = None) -> list[tuple[str, str]]:
     """Store the given files' lines in bronze, one write per domain and layout.
 
-    Each write replaces only the months of its files. Returns the
-    (domain, month) pairs written.
+    Bronze is partitioned by (month, file): a write replaces exactly the
+    partitions of its own files, so files never overwrite each other's
+    lines, even lines recorded under another file's month. Partitions a
+    reloaded file no longer fills are emptied. Returns the (domain, month)
+    pairs whose bronze changed.
     """
+    if not files:
+        return []
+    spark = next(iter(lines.values())).sparkSession
     ts = run_timestamp(run_ts)
-    written = []
+    changed = set()
     for (domain, layout), group in _layout_groups(files).items():
+        table = store.bronze(DOMAIN_BY_NAME[domain])
+        before = {f["file_id"]: _file_partitions(spark, table, f["file_id"]) for f in group}
         df = bronze_frame(lines[domain], group, layout, domain, ts)
-        replace_months(df, store.bronze(DOMAIN_BY_NAME[domain]))
-        written += [(domain, f[MONTH]) for f in group]
-    return written
+        replace_partitions(df, table, [MONTH, "file_id"])
+        for f in group:
+            after = _file_partitions(spark, table, f["file_id"])
+            for stale in sorted(before[f["file_id"]] - after):
+                empty_partition(spark, df.drop(MONTH, "file_id").schema, stale)
+            for d in before[f["file_id"]] | after:
+                changed.add((domain, d.rstrip("/").split("/")[-2].split("=", 1)[1]))
+    return sorted(changed)
 
 
 def bronze_file_counts(spark: SparkSession, store: Store, files: DataFrame | None = None) -> DataFrame:
     """Stored lines per file, read back from the four bronze tables.
 
-    With ``files`` (file_id, domain, posicao, file_path), every listed file
-    gets a row, with 0 lines when it stored none (a header-only file).
+    With ``files`` (file_id, domain, posicao, file_path, from the manifest),
+    every listed file gets one row with its folder month, with 0 lines when
+    it stored none (a header-only file).
     """
     out = None
     for spec in DOMAINS:
@@ -170,15 +195,13 @@ def bronze_file_counts(spark: SparkSession, store: Store, files: DataFrame | Non
             continue
         part = (
             read_months(spark, path)
-            .groupBy("file_id", MONTH, "source_file")
+            .groupBy("file_id", "source_file")
             .agg(F.count(F.lit(1)).alias("lines"))
-            .select("file_id", F.lit(spec.name).alias("domain"), MONTH, "source_file", "lines")
+            .select("file_id", F.lit(spec.name).alias("domain"), "source_file", "lines")
         )
         out = part if out is None else out.unionByName(part)
     if out is None:
-        out = spark.createDataFrame(
-            [], "file_id bigint, domain string, posicao string, source_file string, lines bigint"
-        )
+        out = spark.createDataFrame([], "file_id bigint, domain string, source_file string, lines bigint")
     if files is None:
         return out
     counts = out.groupBy("file_id").agg(F.sum("lines").alias("lines"))
@@ -338,19 +361,22 @@ def reload_months(spark: SparkSession, landed: DataFrame, lines: dict[str, DataF
     """
     files = plan_files(landed, months=months)
     ts = run_timestamp(run_ts)
-    ingest_bronze(store, lines, files, ts)
+    changed = ingest_bronze(store, lines, files, ts)
     have = {(f["domain"], f[MONTH]) for f in files}
     for spec in DOMAINS:
         path = store.bronze(spec)
         if not table_exists(spark, path):
             continue
-        schema = read_months(spark, path).schema
+        schema = read_months(spark, path).drop(MONTH, "file_id").schema
         for m in months:
             if (spec.name, m) not in have:
-                empty_month(spark, schema, path, m)
-    build_silver(spark, store, months)
+                for leaf in list_partition_dirs(spark, os.path.join(path, f"{MONTH}={m}", "file_id=*")):
+                    empty_partition(spark, schema, leaf)
+                    changed.append((spec.name, m))
+    touched = sorted(set(months) | {m for _, m in changed})
+    build_silver(spark, store, touched)
     lo, hi = stored_window(spark, store)
-    if any(lo <= m <= hi for m in months) or not table_exists(spark, store.gold):
+    if any(lo <= m <= hi for m in touched) or not table_exists(spark, store.gold):
         build_gold(spark, store, ts)
 
 

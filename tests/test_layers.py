@@ -31,7 +31,7 @@ def test_bronze_rerun_replaces_months(spark, tiny, tmp_path):
     refresh.ingest_bronze(store, lines, files)
     assert _counts(spark, store) == first
     # every file's stored lines equal its domain rows
-    for file_id, domain, _, _, n in first:
+    for file_id, domain, _, n in first:
         spec = next(d for d in DOMAINS if d.name == domain)
         assert lines[spec.name].where(F.col("file_id") == file_id).count() == n
 
@@ -126,3 +126,16 @@ def test_notes_silver_keeps_text(spark, tiny):
     src = read_domain(spark, tiny, NOTES)
     assert stored.count() == src.count()
     assert stored.select("observacao").exceptAll(src.select("observacao")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_layered_refresh_equals_direct_gold(spark, folder):
+    from conftest import data_dir
+    from support import assert_same, duck
+
+    from monthpanel.operators.consolidate import GOLD_WINDOW_PANEL_SQL
+    from monthpanel.specs import GOLD_COLUMNS
+
+    root = data_dir(folder)
+    gold = jobs.end_to_end_refresh(spark, root)
+    assert_same(gold, duck(root), GOLD_WINDOW_PANEL_SQL, [n for n, _ in GOLD_COLUMNS[:11]])
