@@ -183,7 +183,16 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_inputs(spark: SparkSession, root: str, months: list[str] | None = None,
-                   cutoff: datetime | None = None) -> DataFrame:
+                   cutoff: datetime | None = None, as_of=None) -> DataFrame:
+    """Expected month-domain inputs not landed by ``cutoff``.
+
+    The months are given, or derived from an ``as_of`` date (the four months
+    ending two months before it), or by default 2025-05 to 2025-12.
+    """
+    if months is None and as_of is not None:
+        from monthpanel.operators.window import reporting_periods
+
+        months = [r[0] for r in reporting_periods(spark, as_of).collect()]
     months = months or month_range_text(*DEFAULT_MONTHS)
     return manifest.missing_inputs(_landed(spark, root), months, cutoff)
 

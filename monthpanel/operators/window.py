@@ -39,6 +39,19 @@ def latest_period_frame(payroll: DataFrame) -> DataFrame:
     )
 
 
+def reporting_periods(spark, as_of, lag: int = 2, n: int = WINDOW_MONTHS) -> DataFrame:
+    """The ``n`` snapshot months ending ``lag`` months before ``as_of``.
+
+    Extracts are published about two months late, so on 2026-02-10 the
+    months to expect are 2025-12 back to 2025-09. One row per month,
+    newest first, computed by Spark from the date.
+    """
+    d = F.to_date(F.lit(str(as_of)[:10]))
+    return spark.range(n).select(
+        F.date_format(F.add_months(d, -(F.col("id").cast("int") + lag)), "yyyy-MM").alias(MONTH)
+    )
+
+
 def window_bounds(anchor: str, length: int = WINDOW_MONTHS) -> tuple[str, str]:
     """Inclusive first and last month of a window ending at ``anchor``."""
     return shift_month_text(anchor, length - 1), anchor

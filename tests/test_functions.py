@@ -57,13 +57,18 @@ def test_clean_name_idempotent(s):
     assert clean_name(once) == once
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.text(alphabet="0123456789.-*/ abc", max_size=20))
-def test_normalize_id_python_twin(s):
-    digits = "".join(ch for ch in s if ch.isascii() and ch.isdigit())
-    want = digits[:11].rjust(11, "0") if len(digits) < 11 else digits[:11]
-    # the key of a key is itself
-    assert want == (want[:11].rjust(11, "0"))
+def _id_brute_force(s):
+    if s is None:
+        return None
+    digits = "".join(ch for ch in s if ch in "0123456789")
+    return digits[:11] if len(digits) >= 11 else digits.rjust(11, "0")
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789.-*/ abcé٣", max_size=20)), min_size=1, max_size=40))
+def test_normalize_id_matches_brute_force(spark, values):
+    # non-ASCII digits such as '٣' are not digits of the key
+    assert _map(spark, normalize_id, values) == [_id_brute_force(v) for v in values]
 
 
 def test_normalize_id_idempotent(spark):
@@ -88,3 +93,12 @@ def test_months(spark):
 
 def test_strip_marks(spark):
     assert _map(spark, strip_marks, ["Licença à gestante", None]) == ["Licenca a gestante", None]
+
+
+def test_reporting_periods(spark):
+    from datetime import date
+
+    from monthpanel.operators.window import reporting_periods
+
+    got = [r[0] for r in reporting_periods(spark, date(2026, 2, 10)).collect()]
+    assert got == ["2025-12", "2025-11", "2025-10", "2025-09"]
