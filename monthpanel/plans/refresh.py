@@ -17,6 +17,7 @@ import os
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +40,8 @@ from monthpanel.plans.layers import (
     replace_table,
     table_exists,
 )
-from monthpanel.sources.headers import file_layouts, header_collisions
-from monthpanel.sources.manifest import DOMAIN_FILES_SQL, check_unique_inputs, file_manifest
+from monthpanel.sources.headers import file_layouts
+from monthpanel.sources.manifest import DOMAIN_FILES_SQL, DuplicateInputError, file_manifest
 from monthpanel.specs import (
     DOMAIN_BY_NAME,
     DOMAINS,
@@ -97,22 +98,30 @@ def plan_files(landed: DataFrame, file_ids: list[int] | None = None,
                months: list[str] | None = None) -> list[dict]:
     """Domain files to load, with their layout; refuses colliding headers.
 
-    Returns plain dicts (file metadata only): file_id, domain, posicao,
-    file_path, layout_columns.
+    One Spark job returns the chosen files' metadata (file_id, domain,
+    posicao, file_path, landed_ts, layout_columns and whether the header
+    collides); the checks then run on that small list.
     """
-    man = file_manifest(landed, ("landed_ts",))
-    check_unique_inputs(man)
-    lay = file_layouts(landed).select("file_id", "layout_columns")
-    chosen = man.join(lay, "file_id", "left")
+    chosen = file_layouts(landed, ("landed_ts",))
     if file_ids is not None:
         chosen = chosen.where(F.col("file_id").isin(list(file_ids)))
     if months is not None:
         chosen = chosen.where(F.col(MONTH).isin(list(months)))
-    bad = header_collisions(landed).join(chosen.select("file_id"), "file_id", "left_semi").collect()
+    lay = F.col("layout_columns")
+    collides = (F.size(F.array_distinct(lay)) < F.size(lay)) | F.array_contains(lay, "")
+    rows = [r.asDict() for r in chosen.withColumn("_collides", collides)
+            .orderBy("landed_ts", "file_id").collect()]
+    seen: dict[tuple[str, str], str] = {}
+    for r in rows:
+        key = (r[MONTH], r["domain"])
+        if key in seen:
+            raise DuplicateInputError(
+                f"several files for one month and domain: {key}: {seen[key]}, {r['file_path']}")
+        seen[key] = r["file_path"]
+    bad = [r["file_path"] for r in rows if r.pop("_collides")]
     if bad:
-        detail = ", ".join(f"{r.file_id}:{r.clean_name!r}x{r.occurrences}" for r in bad)
-        raise HeaderCollisionError(f"refusing files whose headers collide: {detail}")
-    return [r.asDict() for r in chosen.orderBy("landed_ts", "file_id").collect()]
+        raise HeaderCollisionError(f"refusing files whose headers collide: {bad}")
+    return rows
 
 
 def _layout_groups(files: list[dict]) -> dict[tuple[str, tuple[str, ...]], list[dict]]:
@@ -271,9 +280,13 @@ def build_gold(spark: SparkSession, store: Store, run_ts: datetime | None = None
     panel = person_month_panel(
         d[PAYROLL.name], d[REGISTRY.name], d[LEAVE.name], d[NOTES.name], months
     )
-    gold = decorate_gold(panel, store.prefix, run_ts)
-    assert_publishable(gold)
-    replace_table(gold, store.gold)
+    # kept between the dictionary check and the write, so it is built once
+    gold = decorate_gold(panel, store.prefix, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        assert_publishable(gold)
+        replace_table(gold, store.gold)
+    finally:
+        gold.unpersist()
     return read_months(spark, store.gold, GOLD_DDL)
 
 

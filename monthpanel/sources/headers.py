@@ -38,9 +38,9 @@ def header_collisions(landed: DataFrame) -> DataFrame:
     )
 
 
-def file_layouts(landed: DataFrame) -> DataFrame:
+def file_layouts(landed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each domain file with its ordered list of clean column names."""
-    man = file_manifest(landed)
+    man = file_manifest(landed, extra)
     ordered = (
         header_fields(landed)
         .groupBy("file_id")
