@@ -36,7 +36,7 @@ def months_between_text(later: Column | str, earlier: Column | str) -> Column:
 
 
 def shift_month_text(month: str, k: int) -> str:
-    """Driver-side twin of :func:`shift_month` for a single literal."""
+    """Plain-Python twin of :func:`shift_month` for a single literal."""
     year, mon = int(month[0:4]), int(month[5:7])
     if len(month) != 7 or month[4] != "-" or not 1 <= mon <= 12:
         raise ValueError(f"not a YYYY-MM month: {month!r}")

@@ -230,7 +230,7 @@ def pay_percentiles_by_occupation(panel: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------------------
 
 _GOLD = f"({GOLD_WINDOW_PANEL_SQL}) AS gold"
 _HIST = f"({GOLD_HISTORY_PANEL_SQL}) AS gold"

@@ -130,7 +130,7 @@ def gold_frame(
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------------------
 
 def _panel_sql(window: bool, key: str, pay_key: str, reg_key: str, other_key: str) -> str:
     bounds = f"WITH bounds AS ({WINDOW_BOUNDS_SQL}),"

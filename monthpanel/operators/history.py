@@ -248,7 +248,7 @@ def leave_days(leave: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------------------
 
 _REG_GROUPS = f"""
   SELECT {cpf_norm_sql(REGISTRY_ID_SQL)} AS cpf_norm, posicao, min({REGISTRY_OCC_SQL}) AS grupo_ocupacao,

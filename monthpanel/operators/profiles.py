@@ -197,7 +197,7 @@ def split_quarantine(payroll: DataFrame, spec: DomainSpec = PAYROLL) -> tuple[Da
     return clean, held
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------------------
 
 _ID_TEXTS = """
   SELECT 'remuneracao' AS domain, posicao, cpf AS id_text, * EXCLUDE (posicao) FROM payroll_lines

@@ -44,7 +44,7 @@ def notes_count(lines: DataFrame, spec: DomainSpec = NOTES, **kw) -> DataFrame:
     return count_by_key(lines, spec, "qtd_observacoes", **kw)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------------------
 
 LEAVE_ROLLUP_SQL = f"""
 SELECT {cpf_norm_sql('cpf')} AS cpf_norm, posicao, CAST(1 AS INTEGER) AS tem_afastamento,

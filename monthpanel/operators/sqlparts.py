@@ -1,4 +1,4 @@
-"""Reference SQL fragments (DuckDB dialect) used to state what queries return.
+"""SQL fragments (DuckDB dialect) that state what queries return.
 
 These texts are never run by the library; the test suite runs them on DuckDB
 over the same tables and compares with the Spark results.

@@ -130,7 +130,7 @@ def union_snapshots(lines: DataFrame, spec: DomainSpec = REGISTRY) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------------------
 
 UNION_SNAPSHOTS_SQL = """
 SELECT posicao, coalesce(cpf, cpf_servidor) AS id_text, coalesce(cargo, descricao_cargo) AS occupation_text,

@@ -90,7 +90,7 @@ def trailing_window_counts(frames: dict[str, DataFrame], lo: str, hi: str) -> Da
     return out
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------------------
 
 LATEST_PERIOD_SQL = "SELECT max(posicao) AS latest_posicao FROM payroll_lines"
 

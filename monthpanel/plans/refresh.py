@@ -1,6 +1,6 @@
 """Layered refresh: landed lines to bronze, silver and gold.
 
-The driver only plans: it looks at the file manifest (one row per landed
+The Spark driver only plans: it looks at the file manifest (one row per landed
 file, never per line) to decide which files, header layouts and months a
 step touches. Every line moves through Spark writes that replace whole month
 partitions, so a rerun, a resumed run or a reload never doubles rows and
@@ -418,7 +418,7 @@ def register_catalog(spark: SparkSession, store: Store, namespace: str) -> DataF
     ).where(F.col("layer") != "")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------------------
 
 _DOMAIN_LINES_SQL = """
   SELECT file_id, count(*) AS n FROM payroll_lines GROUP BY 1

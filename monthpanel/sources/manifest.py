@@ -133,7 +133,7 @@ def late_files(landed: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------------------
 
 _DOMAIN_SQL = """CASE
     WHEN contains(lower(name), 'remuneracao') THEN 'remuneracao'

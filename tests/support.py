@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference SQL run on DuckDB."""
+"""Comparing Spark results with expected-result SQL run on DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked by brute force in plain Python."""
+"""Queries without expected-result SQL, checked by brute force in plain Python."""
 
 import math
 from collections import Counter, defaultdict
