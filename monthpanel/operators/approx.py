@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from monthpanel.operators.standardize import cpf_key
+from monthpanel.session import cut_lineage
 from monthpanel.specs import KEY, MONTH, PAYROLL
 
 GROSS = "remuneracao_basica_bruta_r_num"
@@ -47,18 +47,16 @@ def approx_pay_quantiles(panel: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def approx_top_occupations(panel: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Occupation groups holding at least ``min_share`` of gold rows.
 
-    The number of groups is small, so counts are exact (one partial
-    aggregation per task, one small shuffle); the share threshold between the
-    2% that must be reported and the 0.5% that must not is applied in Spark
-    against the total row count of the same pass.
+    Counts per group are exact (one partial aggregation per task, one small
+    shuffle) and materialized once; the share threshold, between the 2% that
+    must be reported and the 0.5% that must not, is applied against their
+    total, so every estimate has zero error.
     """
-    counts = panel.groupBy("grupo_ocupacao").agg(F.count(F.lit(1)).alias("count_estimate"))
-    total = F.sum("count_estimate").over(Window.partitionBy())
-    return (
-        counts.withColumn("_total", total)
-        .where(F.col("count_estimate") >= F.col("_total") * min_share)
-        .select("grupo_ocupacao", "count_estimate")
+    counts = cut_lineage(
+        panel.groupBy("grupo_ocupacao").agg(F.count(F.lit(1)).alias("count_estimate"))
     )
+    total = counts.agg(F.sum("count_estimate")).first()[0] or 0
+    return counts.where(F.col("count_estimate") >= F.lit(total * min_share))
 
 
 def sample_by_group(
