@@ -29,13 +29,13 @@ from monthpanel.operators import (
     titles,
 )
 from monthpanel.operators.consolidate import (
-    decorate_gold,
     gold_frame,
     person_month_panel,
     portal_key,
 )
 from monthpanel.operators.rollups import leave_rollup as _leave_rollup
 from monthpanel.operators.rollups import notes_count as _notes_count
+from monthpanel.operators.window import latest_period as latest_period_of
 from monthpanel.operators.window import (
     latest_period_frame,
     period_shift as _period_shift,
@@ -453,7 +453,7 @@ MONTH_SLICE_COLUMNS = (
 def month_slice(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     """All bronze payroll lines of one month, queried with SQL over the layer."""
     payroll = read_domain(spark, root, PAYROLL)
-    month = month or latest_period_value(payroll)
+    month = month or latest_period_of(payroll)
     store = _store(spark, root, "bronze")
     files = [f for f in refresh.plan_files(_landed(spark, root), months=[month])
              if f["domain"] == PAYROLL.name]
@@ -465,12 +465,6 @@ def month_slice(spark: SparkSession, root: str, month: str | None = None) -> Dat
     )
 
 
-def latest_period_value(payroll: DataFrame) -> str:
-    from monthpanel.operators.window import latest_period as _latest
-
-    return _latest(payroll)
-
-
 def incremental_load(spark: SparkSession, root: str, cutoffs: list[datetime] | None = None
                      ) -> DataFrame:
     """Bronze loaded by a series of runs; only new files are stored each run."""

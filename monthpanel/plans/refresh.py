@@ -29,7 +29,7 @@ from monthpanel.operators.standardize import (
     silver_leave,
     silver_notes,
 )
-from monthpanel.operators.window import cut_months, window_bounds
+from monthpanel.operators.window import latest_period, window_bounds
 from monthpanel.plans.layers import (
     empty_month,
     empty_partition,
@@ -268,8 +268,6 @@ def stored_domains(spark: SparkSession, store: Store, layer: str = "silver") ->
 
 def stored_window(spark: SparkSession, store: Store, layer: str = "silver") -> tuple[str, str]:
     """Window anchored on the newest stored payroll month."""
-    from monthpanel.operators.window import latest_period
-
     return window_bounds(latest_period(read_months(spark, store.table(layer, PAYROLL.name))))
 
 
@@ -308,8 +306,6 @@ def required_inputs_present(landed: DataFrame, months: tuple[str, str]) -> None:
 def refresh_all(spark: SparkSession, landed: DataFrame, lines: dict[str, DataFrame], store: Store,
                 run_ts: datetime | None = None) -> DataFrame:
     """Check inputs, then write bronze, silver and gold; returns stored gold."""
-    from monthpanel.operators.window import latest_period
-
     months = window_bounds(latest_period(lines[PAYROLL.name]))
     required_inputs_present(landed, months)
     files = plan_files(landed)
@@ -333,7 +329,7 @@ def load_new_files(spark: SparkSession, landed: DataFrame, lines: dict[str, Data
     for run, cutoff in enumerate(cutoffs, start=1):
         man = file_manifest(landed, ("landed_ts",)).where(F.col("landed_ts") <= F.lit(cutoff))
         if table_exists(spark, store.progress):
-            man = man.join(read_months_plain(spark, store.progress), "file_id", "left_anti")
+            man = man.join(spark.read.parquet(store.progress), "file_id", "left_anti")
         new_ids = [r.file_id for r in man.select("file_id").collect()]
         if not new_ids:
             continue
@@ -349,13 +345,9 @@ def load_new_files(spark: SparkSession, landed: DataFrame, lines: dict[str, Data
     return loaded_files(spark, store)
 
 
-def read_months_plain(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def loaded_files(spark: SparkSession, store: Store) -> DataFrame:
     """Per stored file: its first run and the bronze lines it holds."""
-    runs = read_months_plain(spark, store.progress).groupBy("file_id", "domain", MONTH).agg(
+    runs = spark.read.parquet(store.progress).groupBy("file_id", "domain", MONTH).agg(
         F.min("run").alias("first_run")
     )
     counts = bronze_file_counts(spark, store).select("file_id", "lines")
