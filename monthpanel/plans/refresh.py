@@ -325,15 +325,14 @@ def load_new_files(spark: SparkSession, landed: DataFrame, lines: dict[str, Data
     replaces are idempotent, so nothing is stored twice.
     ``fail_after_write_in_run`` simulates such a stop (for tests).
     """
-    planned = {f["file_id"]: f for f in plan_files(landed)}
+    planned = plan_files(landed)
+    stored = set()
+    if table_exists(spark, store.progress):
+        stored = {r.file_id for r in spark.read.parquet(store.progress).select("file_id").collect()}
     for run, cutoff in enumerate(cutoffs, start=1):
-        man = file_manifest(landed, ("landed_ts",)).where(F.col("landed_ts") <= F.lit(cutoff))
-        if table_exists(spark, store.progress):
-            man = man.join(spark.read.parquet(store.progress), "file_id", "left_anti")
-        new_ids = [r.file_id for r in man.select("file_id").collect()]
-        if not new_ids:
+        files = [f for f in planned if f["file_id"] not in stored and _landed_by(f, cutoff)]
+        if not files:
             continue
-        files = [planned[i] for i in new_ids]
         ingest_bronze(store, lines, files)
         if fail_after_write_in_run == run:
             raise RuntimeError(f"stopped after the bronze writes of run {run}")
@@ -342,9 +341,23 @@ def load_new_files(spark: SparkSession, landed: DataFrame, lines: dict[str, Data
             "file_id bigint, domain string, posicao string, run int",
         )
         log.write.mode("append").parquet(store.progress)
+        stored |= {f["file_id"] for f in files}
     return loaded_files(spark, store)
 
 
+def _landed_by(f: dict, cutoff: datetime) -> bool:
+    """Whether a planned file had landed by ``cutoff`` (an aware datetime).
+
+    Collected timestamps are naive local times, so they are made aware first.
+    """
+    ts = f["landed_ts"]
+    if ts.tzinfo is None:
+        ts = ts.astimezone()
+    if cutoff.tzinfo is None:
+        cutoff = cutoff.astimezone()
+    return ts <= cutoff
+
+
 def loaded_files(spark: SparkSession, store: Store) -> DataFrame:
     """Per stored file: its first run and the bronze lines it holds."""
     runs = spark.read.parquet(store.progress).groupBy("file_id", "domain", MONTH).agg(
