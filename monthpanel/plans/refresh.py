@@ -303,6 +303,26 @@ def required_inputs_present(landed: DataFrame, months: tuple[str, str]) -> None:
         )
 
 
+def lines_from_landing(spark: SparkSession, landing_root: str, landed: DataFrame,
+                       **csv_options) -> dict[str, DataFrame]:
+    """Each domain's lines read from the landed CSV files themselves.
+
+    ``landed`` lists the files (paths relative to ``landing_root``); every
+    domain's files are read by header layout and unioned by name, giving the
+    same shape as the parsed line tables, so :func:`refresh_all` can run from
+    raw landings.
+    """
+    from monthpanel.sources.csv import read_landed_csv
+
+    files = plan_files(landed)
+    out = {}
+    for spec in DOMAINS:
+        mine = [f for f in files if f["domain"] == spec.name]
+        if mine:
+            out[spec.name] = read_landed_csv(spark, landing_root, mine, **csv_options).drop("source_file")
+    return out
+
+
 def refresh_all(spark: SparkSession, landed: DataFrame, lines: dict[str, DataFrame], store: Store,
                 run_ts: datetime | None = None) -> DataFrame:
     """Check inputs, then write bronze, silver and gold; returns stored gold."""
