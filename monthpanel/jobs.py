@@ -348,6 +348,10 @@ def agency_payroll_totals(spark: SparkSession, root: str) -> DataFrame:
     return analytics.agency_payroll_totals(panel, cut_months(r, *months))
 
 
+def paid_without_registry(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.paid_without_registry(read_domain(spark, root, PAYROLL), read_domain(spark, root, REGISTRY))
+
+
 def leave_by_reason(spark: SparkSession, root: str) -> DataFrame:
     return analytics.leave_by_reason(read_domain(spark, root, LEAVE))
 

@@ -17,7 +17,7 @@ from monthpanel.operators.consolidate import GOLD_HISTORY_PANEL_SQL, GOLD_WINDOW
 from monthpanel.operators.sqlparts import REGISTRY_ID_SQL, cpf_norm_sql, month_index_sql
 from monthpanel.operators.standardize import cpf_key
 from monthpanel.session import cut_lineage
-from monthpanel.specs import KEY, LEAVE, MONTH, REGISTRY
+from monthpanel.specs import KEY, LEAVE, MONTH, PAYROLL, REGISTRY
 
 GROSS = "remuneracao_basica_bruta_r_num"
 NET = "remuneracao_apos_deducoes_obrigatorias_r_num"
@@ -230,6 +230,45 @@ def pay_percentiles_by_occupation(panel: DataFrame) -> DataFrame:
     )
 
 
+def paid_without_registry(payroll: DataFrame, registry: DataFrame) -> DataFrame:
+    """Paid but unregistered persons, and registered but unpaid ones, per month and agency.
+
+    Only months that both domains cover are compared. A registered person
+    counts under that month's agency (the least code among their lines); a
+    paid person with no registry line that month counts under the agency of
+    their latest earlier registry month, or a null agency when they were
+    never registered (pensioners, for example).
+    """
+    paid = (
+        payroll.select(cpf_key(PAYROLL, payroll).alias(KEY), MONTH)
+        .where(F.col(KEY).isNotNull())
+        .groupBy(KEY, MONTH)
+        .agg(F.lit(True).alias("paid"))
+    )
+    registered = agency_of_keys(registry).withColumn("registered", F.lit(True))
+    both = paid.join(registered, [KEY, MONTH], "full")
+    # A person has one row per month here, so this window stays small even for the withheld ID.
+    by_person = Window.partitionBy(KEY).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    agency = F.last("cod_org_lotacao", ignorenulls=True).over(by_person)
+    shared = paid.select(MONTH).distinct().join(registered.select(MONTH).distinct(), MONTH)
+    rows = (
+        both.withColumn("cod_org_lotacao", agency)
+        .join(shared, MONTH, "left_semi")
+        .select(
+            MONTH,
+            "cod_org_lotacao",
+            F.coalesce("paid", F.lit(False)).alias("paid"),
+            F.coalesce("registered", F.lit(False)).alias("registered"),
+        )
+    )
+    return rows.groupBy(MONTH, "cod_org_lotacao").agg(
+        F.count_if("paid").alias("paid_persons"),
+        F.count_if("registered").alias("registered_persons"),
+        F.count_if(F.col("paid") & ~F.col("registered")).alias("paid_without_registry"),
+        F.count_if(F.col("registered") & ~F.col("paid")).alias("registered_without_pay"),
+    )
+
+
 # --- expected results as SQL (DuckDB) ---------------------------------------------------
 
 _GOLD = f"({GOLD_WINDOW_PANEL_SQL}) AS gold"
@@ -291,3 +330,25 @@ WITH g AS (SELECT cpf_norm, posicao, {NET} AS net, {month_index_sql('posicao')}
 SELECT c.cpf_norm, c.posicao, c.net, p.net AS prev_net, c.net - p.net AS net_change,
        CASE WHEN p.net <> 0 THEN (c.net - p.net) / p.net END AS net_change_pct
 FROM g c JOIN g p ON p.cpf_norm = c.cpf_norm AND p.mi = c.mi - 1"""
+
+
+PAID_WITHOUT_REGISTRY_SQL = f"""
+WITH p AS (SELECT DISTINCT {cpf_norm_sql('cpf')} AS cpf_norm, posicao FROM payroll_lines
+           WHERE {cpf_norm_sql('cpf')} IS NOT NULL),
+r AS (SELECT {cpf_norm_sql(REGISTRY_ID_SQL)} AS cpf_norm, posicao, min(cod_org_lotacao) AS agency
+      FROM registry_lines WHERE {cpf_norm_sql(REGISTRY_ID_SQL)} IS NOT NULL GROUP BY ALL),
+b AS (SELECT coalesce(p.cpf_norm, r.cpf_norm) AS cpf_norm, coalesce(p.posicao, r.posicao) AS posicao,
+             p.cpf_norm IS NOT NULL AS paid, r.cpf_norm IS NOT NULL AS registered, r.agency
+      FROM p FULL JOIN r ON p.cpf_norm = r.cpf_norm AND p.posicao = r.posicao),
+a AS (SELECT posicao, paid, registered,
+             last_value(agency IGNORE NULLS) OVER (PARTITION BY cpf_norm ORDER BY posicao
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cod_org_lotacao
+      FROM b)
+SELECT posicao, cod_org_lotacao,
+       count(*) FILTER (WHERE paid) AS paid_persons,
+       count(*) FILTER (WHERE registered) AS registered_persons,
+       count(*) FILTER (WHERE paid AND NOT registered) AS paid_without_registry,
+       count(*) FILTER (WHERE registered AND NOT paid) AS registered_without_pay
+FROM a
+WHERE posicao IN (SELECT posicao FROM payroll_lines INTERSECT SELECT posicao FROM registry_lines)
+GROUP BY ALL"""

@@ -44,6 +44,7 @@ CASES = [
     ("person_window_features", analytics.PERSON_WINDOW_FEATURES_SQL),
     ("agency_headcount", analytics.AGENCY_HEADCOUNT_SQL),
     ("agency_payroll_totals", analytics.AGENCY_PAYROLL_TOTALS_SQL),
+    ("paid_without_registry", analytics.PAID_WITHOUT_REGISTRY_SQL),
     ("leave_by_reason", analytics.LEAVE_BY_REASON_SQL),
     ("multi_role_persons", analytics.MULTI_ROLE_PERSONS_SQL),
     ("monthly_payroll_totals", analytics.MONTHLY_PAYROLL_TOTALS_SQL),
