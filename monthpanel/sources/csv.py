@@ -36,7 +36,8 @@ def clean_columns(df: DataFrame) -> DataFrame:
 
 
 def read_csv_group(spark: SparkSession, root: str, files: list[dict], encoding: str = ENCODING,
-                   sep: str = SEPARATOR, multi_line: bool = False, mode: str = "PERMISSIVE") -> DataFrame:
+                   sep: str = SEPARATOR, multi_line: bool = False, mode: str = "PERMISSIVE",
+                   escape: str | None = None) -> DataFrame:
     """Read files that share one header layout; add file id, month and path.
 
     ``files`` holds manifest rows (file_id, posicao, file_path) with paths
@@ -48,8 +49,9 @@ def read_csv_group(spark: SparkSession, root: str, files: list[dict], encoding:
         if bad:
             raise HeaderError(f"{f['file_path']}: header names clean to empty or repeated names {bad}")
     paths = [os.path.join(root, f["file_path"]) for f in files]
+    reader = spark.read if escape is None else spark.read.option("escape", escape)
     raw = (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("sep", sep)
         .option("encoding", encoding)
         .option("inferSchema", False)

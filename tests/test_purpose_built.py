@@ -33,6 +33,18 @@ def test_latin1_csv_with_layouts(spark, tmp_path):
     }
 
 
+def test_csv_escape_character_is_passed_through(spark, tmp_path):
+    # made-up note file whose text quotes a word with doubled quotes
+    _write(tmp_path / "raw/posicao=2025-08/202508_Observacoes.csv",
+           '"CPF";"OBSERVAÇÃO"\n11111111111;"ver ""anexo"" já"\n')
+    files = [{"file_id": 1, "posicao": "2025-08", "file_path": "raw/posicao=2025-08/202508_Observacoes.csv",
+              "layout_columns": ["cpf", "observacao"]}]
+    plain = read_landed_csv(spark, str(tmp_path), files).collect()[0].observacao
+    unescaped = read_landed_csv(spark, str(tmp_path), files, escape='"').collect()[0].observacao
+    assert plain != 'ver "anexo" já'
+    assert unescaped == 'ver "anexo" já'
+
+
 def test_csv_header_collision_is_refused(spark, tmp_path):
     # made-up file whose header repeats a name once cleaned
     _write(tmp_path / "raw/posicao=2025-08/x_Cadastro.csv", '"NOME";"Nome"\na;b\n')
