@@ -326,6 +326,10 @@ def continuous_leave(spark: SparkSession, root: str) -> DataFrame:
     return history.continuous_leave(read_domain(spark, root, LEAVE), months)
 
 
+def leave_overlap_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return history.leave_overlap_conflicts(read_domain(spark, root, LEAVE))
+
+
 def leave_days_by_person_month(spark: SparkSession, root: str) -> DataFrame:
     return history.leave_days(read_domain(spark, root, LEAVE))
 

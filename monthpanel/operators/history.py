@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from monthpanel.functions.periods import month_index, month_start
+from monthpanel.functions.text import strip_marks
 from monthpanel.operators.sqlparts import (
     REGISTRY_ID_SQL,
     REGISTRY_OCC_SQL,
@@ -216,20 +217,19 @@ def continuous_leave(leave: DataFrame, months: tuple[str, str], n_months: int =
     )
 
 
-def leave_days(leave: DataFrame) -> DataFrame:
-    """Distinct calendar days on leave per person and month.
+def _day_masks(leave: DataFrame, *extra: Column) -> DataFrame:
+    """Each dated leave line as a 31-bit mask of the days of its month it covers.
 
-    Each line becomes a 31-bit mask of the days of its month it covers; the
-    masks of a person-month are OR-ed together (overlaps count once) and the
-    set bits counted. The OR combines map-side, so no line is expanded into
-    days and no group is gathered in one place.
+    Bit ``d - 1`` stands for day ``d``. An open line (no end date) runs to
+    the month's end; a line that ends before the month gets an empty mask.
+    Lines without a key or a readable start date are left out.
     """
     start = parse_br_date("data_inicio_afastamento")
     end = parse_br_date("data_fim_afastamento")
     first = month_start(MONTH)
     last = F.last_day(first)
     lines = leave.select(
-        cpf_key(LEAVE, leave).alias(KEY), MONTH, start.alias("_s"), end.alias("_e"),
+        cpf_key(LEAVE, leave).alias(KEY), MONTH, *extra, start.alias("_s"), end.alias("_e"),
         first.alias("_m0"), last.alias("_m1"),
     ).where(F.col(KEY).isNotNull() & F.col("_s").isNotNull())
     lo = F.greatest("_s", "_m0")
@@ -240,14 +240,69 @@ def leave_days(leave: DataFrame) -> DataFrame:
         hi >= lo,
         (F.pow(F.lit(2.0), hi_day) - F.pow(F.lit(2.0), lo_day - 1)).cast("bigint"),
     ).otherwise(F.lit(0).cast("bigint"))
+    kept = [c for c in lines.columns if not c.startswith("_")]
+    return lines.select(*kept, mask.alias("_mask"), F.col("_e").isNull().alias("_open"))
+
+
+def leave_days(leave: DataFrame) -> DataFrame:
+    """Distinct calendar days on leave per person and month.
+
+    The day masks of a person-month's lines are OR-ed together (overlaps
+    count once) and the set bits counted. The OR combines map-side, so no
+    line is expanded into days and no group is gathered in one place.
+    """
     return (
-        lines.select(KEY, MONTH, mask.alias("_mask"), F.col("_e").isNull().alias("_open"))
+        _day_masks(leave)
         .groupBy(KEY, MONTH)
         .agg(F.bit_or("_mask").alias("_days"), F.count_if("_open").alias("open_lines"))
         .select(KEY, MONTH, F.bit_count("_days").cast("int").alias("leave_days"), "open_lines")
     )
 
 
+def leave_overlap_conflicts(leave: DataFrame) -> DataFrame:
+    """Leave reasons of a person-month whose days overlap another reason's days.
+
+    One row per (person, month, reason) taking part in an overlap, with the
+    reason's lines, its days in the month and the days on which another
+    reason also holds. The reason ignores case, accents and surrounding
+    blanks; a missing reason is a reason of its own.
+
+    The masks of a reason are OR-ed in aggregates that combine map-side;
+    then, over the few reason rows of a person-month, each day's bit is
+    summed across reasons, and days held by two or more reasons form the
+    conflict mask. Lines are never expanded into days or paired with each other, so a key
+    shared by many persons (the withheld ID) stays one small group per
+    month. Accent folding runs once per (person, month, spelling), after
+    repeated lines have been combined.
+    """
+    raw = F.col("descricao_do_afastamento")
+    spelled = (
+        _day_masks(leave, raw.alias("raw_reason"))
+        .groupBy(KEY, MONTH, "raw_reason")
+        .agg(F.bit_or("_mask").alias("_mask"), F.count(F.lit(1)).alias("_lines"))
+    )
+    reasons = (
+        spelled.withColumn("reason", F.upper(strip_marks(F.trim("raw_reason"))))
+        .groupBy(KEY, MONTH, "reason")
+        .agg(F.bit_or("_mask").alias("_mask"), F.sum("_lines").alias("lines"))
+    )
+    # A (person, month) holds one row per reason, so these windows stay small.
+    same_month = Window.partitionBy(KEY, MONTH)
+    conflict = F.lit(0).cast("bigint")
+    for d in range(31):
+        holders = F.sum(F.shiftright("_mask", d).bitwiseAND(1)).over(same_month)
+        conflict = conflict.bitwiseOR(F.when(holders >= 2, F.lit(1 << d)).otherwise(0).cast("bigint"))
+    overlap = F.col("_mask").bitwiseAND(conflict)
+    return (
+        reasons.select(
+            KEY, MONTH, "reason", "lines",
+            F.bit_count("_mask").cast("int").alias("reason_days"),
+            F.bit_count(overlap).cast("int").alias("overlap_days"),
+        )
+        .where(F.col("overlap_days") > 0)
+    )
+
+
 # --- expected results as SQL (DuckDB) ---------------------------------------------------
 
 _REG_GROUPS = f"""
@@ -330,3 +385,26 @@ SELECT r.cpf_norm, r.posicao,
          AS leave_days,
        count(*) FILTER (WHERE r.e IS NULL) AS open_lines
 FROM r GROUP BY r.cpf_norm, r.posicao"""
+
+
+LEAVE_OVERLAP_CONFLICTS_SQL = f"""
+WITH l AS (
+  SELECT {cpf_norm_sql('cpf')} AS cpf_norm, posicao,
+         upper(strip_accents(trim(descricao_do_afastamento))) AS reason,
+         {_BR_DATE.format(c='data_inicio_afastamento')} AS s,
+         {_BR_DATE.format(c='data_fim_afastamento')} AS e,
+         CAST(strptime(posicao || '-01', '%Y-%m-%d') AS DATE) AS m0
+  FROM leave_lines WHERE cpf IS NOT NULL),
+r AS (SELECT * FROM l WHERE s IS NOT NULL),
+d AS (SELECT DISTINCT cpf_norm, posicao, reason, CAST(x AS DATE) AS day FROM r,
+      range(greatest(s, m0), least(coalesce(e, last_day(m0)), last_day(m0)) + INTERVAL 1 DAY,
+            INTERVAL 1 DAY) t(x)),
+h AS (SELECT cpf_norm, posicao, day, count(*) AS holders FROM d GROUP BY ALL),
+o AS (SELECT d.cpf_norm, d.posicao, d.reason, count(*) AS reason_days,
+             count(*) FILTER (WHERE h.holders >= 2) AS overlap_days
+      FROM d JOIN h USING (cpf_norm, posicao, day) GROUP BY ALL),
+n AS (SELECT cpf_norm, posicao, reason, count(*) AS lines FROM r GROUP BY ALL)
+SELECT o.cpf_norm, o.posicao, o.reason, n.lines,
+       CAST(o.reason_days AS INTEGER) AS reason_days, CAST(o.overlap_days AS INTEGER) AS overlap_days
+FROM o JOIN n ON n.cpf_norm = o.cpf_norm AND n.posicao = o.posicao AND n.reason IS NOT DISTINCT FROM o.reason
+WHERE o.overlap_days > 0"""

@@ -40,6 +40,7 @@ CASES = [
     ("entries_and_exits", history.ENTRIES_AND_EXITS_SQL),
     ("continuous_leave", history.CONTINUOUS_LEAVE_SQL),
     ("leave_days_by_person_month", history.LEAVE_DAYS_BY_PERSON_MONTH_SQL),
+    ("leave_overlap_conflicts", history.LEAVE_OVERLAP_CONFLICTS_SQL),
     ("pay_change_month_over_month", analytics.PAY_CHANGE_MONTH_OVER_MONTH_SQL),
     ("person_window_features", analytics.PERSON_WINDOW_FEATURES_SQL),
     ("agency_headcount", analytics.AGENCY_HEADCOUNT_SQL),
