@@ -78,3 +78,33 @@ def test_title_variants_share_a_group(spark):
     assert out["tecnico em contabilidade"] == ("TECNICO EM CONTABILIDADE", "TÉCNICO EM CONTABILIDADE", 3)
     assert out["Técnico  em contabilidade "][1] == "TÉCNICO EM CONTABILIDADE"
     assert out["MÉDICO"] == ("MEDICO", "MÉDICO", 1)
+
+
+def test_leave_overlap_conflicts_on_made_up_lines(spark):
+    from monthpanel.operators.history import leave_overlap_conflicts
+
+    # made-up leave lines for one month (2025-06, 30 days)
+    cols = "cpf string, posicao string, descricao_do_afastamento string, " \
+           "data_inicio_afastamento string, data_fim_afastamento string"
+    lines = [
+        # person 1: two spellings of one reason overlap each other, which is no conflict,
+        # and an open line of another reason from the 20th
+        ("111.111.111-11", "2025-06", "Licença Capacitação", "01/06/2025", "15/06/2025"),
+        ("111.111.111-11", "2025-06", " LICENCA CAPACITACAO", "10/06/2025", "25/06/2025"),
+        ("111.111.111-11", "2025-06", "Cessão", "20/06/2025", ""),
+        # person 2: reasons that touch on no common day, and a line that ended in May
+        ("22222222222", "2025-06", "Cessão", "01/06/2025", "10/06/2025"),
+        ("22222222222", "2025-06", "Licença", "11/06/2025", "30/06/2025"),
+        ("22222222222", "2025-06", "Férias", "01/05/2025", "20/05/2025"),
+        # person 3: a missing reason is its own reason; an unreadable start is left out
+        ("33333333333", "2025-06", None, "05/06/2025", "06/06/2025"),
+        ("33333333333", "2025-06", "Licença", "06/06/2025", "09/06/2025"),
+        ("33333333333", "2025-06", "Cessão", "2025-06-01", "30/06/2025"),
+    ]
+    got = {tuple(r) for r in leave_overlap_conflicts(spark.createDataFrame(lines, cols)).collect()}
+    assert got == {
+        ("11111111111", "2025-06", "LICENCA CAPACITACAO", 2, 25, 6),
+        ("11111111111", "2025-06", "CESSAO", 1, 11, 6),
+        ("33333333333", "2025-06", None, 1, 2, 1),
+        ("33333333333", "2025-06", "LICENCA", 1, 4, 1),
+    }
