@@ -1,14 +1,6 @@
-import os
-
 import pytest
 from pyspark.sql import SparkSession
-
-TABLES = ("landed_files", "payroll_lines", "registry_lines", "leave_lines", "note_lines")
-
-
-def data_dir(name: str) -> str:
-    """A folder of input tables under ``TEST_DATA_DIR`` (sf0.001, sf0.01, odd...)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from support import data_dir
 
 
 @pytest.fixture(scope="session")

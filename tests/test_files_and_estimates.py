@@ -15,7 +15,7 @@ from monthpanel.sources.manifest import DuplicateInputError, check_unique_inputs
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request):
-    from conftest import data_dir
+    from support import data_dir
 
     return data_dir(request.param)
 

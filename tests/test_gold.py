@@ -98,7 +98,7 @@ def test_empty_payroll_fails(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_gold_matches_sql(spark, folder):
-    from conftest import data_dir
+    from support import data_dir
 
     root = data_dir(folder)
     con = duck(root)

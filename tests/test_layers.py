@@ -130,7 +130,7 @@ def test_notes_silver_keeps_text(spark, tiny):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_layered_refresh_equals_direct_gold(spark, folder):
-    from conftest import data_dir
+    from support import data_dir
     from support import assert_same, duck
 
     from monthpanel.operators.consolidate import GOLD_WINDOW_PANEL_SQL

@@ -57,7 +57,7 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_report_matches_sql(spark, name, sql, folder):
-    from conftest import data_dir
+    from support import data_dir
 
     root = data_dir(folder)
     assert_same(getattr(jobs, name)(spark, root), duck(root), sql)
