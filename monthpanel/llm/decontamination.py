@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthpanel.llm.common import free_name, lists, text_blocks, with_column
+from monthpanel.llm.suffix_arrays import doubled_order
 
 #: Words of a window; a shorter benchmark text is one window.
 WINDOW = 13
@@ -73,27 +74,11 @@ class WaveletMatrix:
         return end - start
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in sorted order, by doubling prefixes."""
-    n, width = len(symbols), 1
-    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    while True:
-        following = np.zeros(n, np.int64)
-        following[:-width] = rank[width:] + 1
-        key = rank * (n + 1) + following
-        order = np.argsort(key, kind="stable")
-        in_order = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
-        rank[order] = in_order
-        if in_order[-1] == n - 1:
-            return order
-        width *= 2
-
-
 class FmIndex:
     """Finds phrases in a sequence of word codes that ends with ``END``."""
 
     def __init__(self, symbols: np.ndarray):
-        order = suffix_order(symbols)
+        order = doubled_order(symbols)
         self.last = symbols[order - 1]
         self.before = np.concatenate([[0], np.cumsum(np.bincount(symbols))])
         self.ranks = WaveletMatrix(self.last)

@@ -7,13 +7,35 @@ result to compact columns: counts and digests instead of texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthpanel.llm import decontamination, language_id, mixing, pii, simhash, url_filter
+from monthpanel.llm import decontamination, language_id, language_model, mixing, pii, repeated_passages, simhash, url_filter
 from monthpanel.sources.tables import read_table
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Documents whose ID falls in one of ``parts`` parts by its CRC-32."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts == part
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    return language_model.score_texts(read_table(spark, root, "documents"), _held_out(7, 2))
+
+
+def removed_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands elsewhere too, and a digest of the rest."""
+    found = repeated_passages.remove_repeats(read_table(spark, root, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judge_urls(read_table(spark, root, "pages"))
@@ -47,7 +69,7 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, root, "documents")
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    held_out = _held_out(3, 1)
     model = language_id.train(docs.where(~held_out))
     found = language_id.with_language(docs.select("doc_id", "text"), model, "language")
     return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
