@@ -38,8 +38,8 @@ BUCKET_ENTRIES = 3_000_000
 SLICE_CUSTOMERS = 1_000_000
 END_HASH = np.uint64(0x51ED270B7A3C4D21)
 
-MESSAGE = "bucket int, block long, places binary, names binary, counts binary, priors binary, sizes binary"
-REPLY = "block long, places binary, counts binary, tables binary, customers long, types long, all_tables double"
+MESSAGE = "bucket int, block long, names binary, counts binary, priors binary, sizes binary"
+REPLY = "bucket int, block long, counts binary, tables binary, customers long, types long, all_tables double"
 
 
 def seat(
@@ -73,11 +73,14 @@ def seat(
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """Compressed, with the first bytes of all values together, then the second ones, and so on."""
+    width = values.dtype.itemsize
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, width).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -113,20 +116,28 @@ def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block += 1
 
 
-def _send(block: int, owner: np.ndarray, buckets: int, names, counts, priors, sizes) -> Iterator[tuple]:
-    """A message to every bucket with the entries that it owns."""
+def _owned(owner: np.ndarray) -> dict[int, np.ndarray]:
+    """The places of every bucket's entries."""
     order = np.argsort(owner, kind="stable")
-    bounds = np.searchsorted(owner[order], np.arange(buckets + 1))
-    for bucket in np.flatnonzero(np.diff(bounds)).tolist():
-        at = order[bounds[bucket] : bounds[bucket + 1]]
-        yield bucket, block, *(_packed(x) for x in (at.astype(np.int32), names[at], counts[at], priors[at], sizes[at]))
+    first = np.flatnonzero(np.diff(owner[order], prepend=-1))
+    return dict(zip(owner[order][first].tolist(), np.split(order, first[1:])))
+
+
+def _word_owner(words: np.ndarray, buckets: int) -> np.ndarray:
+    return (words % np.uint64(buckets)).astype(np.int64)
+
+
+def _send(block: int, owner: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """A message to every bucket with the names, counts, priors and sizes of its entries."""
+    for bucket, at in _owned(owner).items():
+        yield bucket, block, *(_packed(x[at]) for x in columns)
 
 
 def _send_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for row in (r for b in batches for r in b.to_pylist()):
         words, trained = _unpacked(row["words"], np.uint64), _unpacked(row["trained"], np.int64)
         one = np.ones(len(words), np.float16)
-        yield _rows(list(_send(row["block"], (words % np.uint64(buckets)).astype(np.int64), buckets, words, trained, one, one)), MESSAGE)
+        yield _rows(list(_send(row["block"], _word_owner(words, buckets), words, trained, one, one)), MESSAGE)
 
 
 def _bucket(messages: pd.DataFrame, buckets: int, of_words: bool) -> pd.DataFrame:
@@ -150,18 +161,18 @@ def _bucket(messages: pd.DataFrame, buckets: int, of_words: bool) -> pd.DataFram
     whole = (slices * np.bincount(served, tables, len(slices)))[served]
     sent = np.split(entry, lengths)
     rows = [
-        (block, place, _packed(counts[e]), _packed(np.stack([tables[e], whole[e]]).astype(np.float32)), 0, 0, 0.0)
-        for block, place, e in zip(messages["block"], messages["places"], sent)
+        (bucket, block, _packed(counts[e]), _packed(np.stack([tables[e], whole[e]]).astype(np.float32)), 0, 0, 0.0)
+        for bucket, block, e in zip(messages["bucket"], messages["block"], sent)
     ]
     rows[0] = (*rows[0][:4], int(counts.sum()), types, float(tables.sum()))
     return pd.DataFrame(rows, columns=[x.split()[0] for x in REPLY.split(", ")])
 
 
-def _answers(replies: list[dict], n: int) -> tuple[np.ndarray, np.ndarray]:
+def _answers(replies: list[dict], owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Counts and (tables of the entry, of its restaurant) in the order of the block's entries."""
-    counts, tables = np.zeros(n, np.int64), np.zeros((2, n), np.float32)
-    for reply in replies or []:
-        at = _unpacked(reply["places"], np.int32)
+    counts, tables, owned = np.zeros(len(owner), np.int64), np.zeros((2, len(owner)), np.float32), _owned(owner)
+    for reply in replies:
+        at = owned[reply["bucket"]]
         counts[at], tables[:, at] = _unpacked(reply["counts"], np.int64), _unpacked(reply["tables"], np.float32).reshape(2, -1)
     return counts, tables
 
@@ -169,31 +180,31 @@ def _answers(replies: list[dict], n: int) -> tuple[np.ndarray, np.ndarray]:
 class _Block:
     """A block's tokens with the statistics of its words, and its distinct pairs."""
 
-    def __init__(self, row: dict, customers: int, types: int, all_tables: float):
+    def __init__(self, row: dict, buckets: tuple[int, int], customers: int, types: int, all_tables: float):
         self.tokens, self.sizes = _unpacked(row["tokens"], np.int32), _unpacked(row["sizes"], np.int64)
         self.held, self.words = _unpacked(row["held_out"], bool), _unpacked(row["words"], np.uint64)
-        self.counts, tables = _answers(row["word_replies"], len(self.words))
+        self.counts, tables = _answers(row["word_replies"], _word_owner(self.words, buckets[0]))
         base = (STRENGTH + DISCOUNT * all_tables) / (types + 1)
         self.single = (self.counts - DISCOUNT * tables[0].astype(float) + base) / (STRENGTH + customers)
         before = np.roll(self.tokens, 1).astype(np.int64)
         before[np.cumsum(self.sizes) - self.sizes] = 0
         pairs, self.pair_of = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
         self.context, self.word = pairs // len(self.words), pairs % len(self.words)
-
-    def messages(self, block: int, buckets: int) -> Iterator[tuple]:
-        trained = np.bincount(self.pair_of[np.repeat(~self.held, self.sizes)], minlength=len(self.word))
         split = np.log2(1 + self.counts // SLICE_CUSTOMERS).round()
         word = self.words[self.word] >> np.uint64(32)
         part = word & ((1 << split[self.context].astype(np.uint64)) - np.uint64(1))
         place = (self.words[self.context] + part * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
-        names = place << np.uint64(32) | word
-        owner = (place * np.uint64(0x9E3779B1) >> np.uint64(8)) % np.uint64(buckets)
+        self.names, self.split = place << np.uint64(32) | word, split[self.context].astype(np.float16)
+        self.owner = ((place * np.uint64(0x9E3779B1) >> np.uint64(8)) % np.uint64(buckets[1])).astype(np.int64)
+
+    def messages(self, block: int) -> Iterator[tuple]:
+        trained = np.bincount(self.pair_of[np.repeat(~self.held, self.sizes)], minlength=len(self.word))
         prior = np.log10(self.single[self.word]).astype(np.float16)
-        return _send(block, owner.astype(np.int64), buckets, names, trained, prior, split[self.context].astype(np.float16))
+        return _send(block, self.owner, self.names, trained, prior, self.split)
 
     def scores(self, replies: list[dict], customers: int, types: int) -> list[np.ndarray]:
         """Per text: tokens, known tokens, base score and score."""
-        counts, tables = _answers(replies, len(self.word))
+        counts, tables = _answers(replies, self.owner)
         back = (STRENGTH + DISCOUNT * tables[1].astype(float)) * self.single[self.word]
         chance = (np.maximum(counts - DISCOUNT * tables[0], 0) + back) / (STRENGTH + self.counts[self.context])
         base = np.log10((self.counts + 1) / (customers + types + 1))
@@ -222,20 +233,20 @@ def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text:
     sent = blocks.select("block", "words", "trained").mapInArrow(lambda b: _send_words(b, few), MESSAGE)
     replies = stored(sent.groupBy("bucket").applyInPandas(lambda m: _bucket(m, few, True), REPLY))
     totals = [x or 0 for x in replies.agg(F.sum("customers"), F.sum("types"), F.sum("all_tables")).first()]
-    gathered = lambda r, name: r.groupBy("block").agg(F.collect_list(F.struct("places", "counts", "tables")).alias(name))
+    gathered = lambda r, name: r.groupBy("block").agg(F.collect_list(F.struct("bucket", "counts", "tables")).alias(name))
     known = blocks.drop("trained", "entries").join(gathered(replies, "word_replies"), "block")
 
     many = 1 + 6 * entries // BUCKET_ENTRIES
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
-            yield _rows(list(_Block(row, *totals).messages(row["block"], many)), MESSAGE)
+            yield _rows(list(_Block(row, (few, many), *totals).messages(row["block"])), MESSAGE)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
             for i, row in enumerate(batch.drop_columns(["ids"]).to_pylist()):
-                block = _Block(row, *totals)
+                block = _Block(row, (few, many), *totals)
                 values = [block.held, *block.scores(row["pair_replies"], *totals[:2])]
                 yield pa.RecordBatch.from_arrays([ids[i].values, *map(pa.array, values)], [key, *SCORES])
 
