@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,7 @@ def job_names() -> list[str]:
     return sorted(
         n for n, f in vars(jobs).items()
         if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == jobs.__name__
+        and list(signature(f).parameters)[:2] == ["spark", "root"] and n != "gold_window"
     )
 
 

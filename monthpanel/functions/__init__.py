@@ -18,7 +18,6 @@ from monthpanel.functions.periods import (
 from monthpanel.functions.text import (
     ascii_fold,
     clean_header,
-    clean_name,
     strip_marks,
     upper_label,
 )
@@ -28,7 +27,6 @@ __all__ = [
     "amount_is_unparsable",
     "ascii_fold",
     "clean_header",
-    "clean_name",
     "id_format",
     "month_index",
     "month_range_text",

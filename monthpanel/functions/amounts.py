@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal numeral after the separators are swapped: optional sign,
 # digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _swapped(col: Column | str) -> Column:

@@ -40,9 +40,9 @@ def id_format(col: Column | str) -> Column:
     return (
         F.when(t.isNull() | (t == ""), F.lit("null"))
         .when(t.contains("*"), F.lit("masked"))
-        .when(t.rlike(r"^[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}$"), F.lit("formatted"))
-        .when(t.rlike(r"^[0-9]{11}$"), F.lit("bare"))
-        .when(t.rlike(r"^[0-9]{1,10}$"), F.lit("short"))
+        .when(t.rlike(r"^[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}\z"), F.lit("formatted"))
+        .when(t.rlike(r"^[0-9]{11}\z"), F.lit("bare"))
+        .when(t.rlike(r"^[0-9]{1,10}\z"), F.lit("short"))
         .when(~t.rlike(r"[0-9]"), F.lit("no_digits"))
         .otherwise(F.lit("other"))
     )

@@ -45,7 +45,7 @@ from monthpanel.operators.window import (
 )
 from monthpanel.plans import merge, refresh
 from monthpanel.streaming import ingest as streaming
-from monthpanel.plans.layers import read_months, replace_months, replace_table
+from monthpanel.plans.layers import read_months, replace_table, table_exists
 from monthpanel.session import lake_for
 from monthpanel.sources import headers, manifest
 from monthpanel.sources.tables import read_domain, read_table
@@ -114,7 +114,7 @@ def gold_person_month(spark: SparkSession, root: str, prefix: str = SOURCE_PREFI
     """Build gold over the window, overwrite the stored table, read it back."""
     gold = gold_window(spark, root, prefix, run_ts)
     path = gold_table_path(lake_for(spark, root, "gold"), prefix)
-    replace_table(gold, path)
+    refresh.publish_gold(gold, path)
     return read_gold(spark, path)
 
 
@@ -124,7 +124,7 @@ def gold_full_history(spark: SparkSession, root: str, prefix: str = SOURCE_PREFI
     p, r, lv, n = _domains(spark, root)
     gold = gold_frame(p, r, lv, n, None, prefix, run_ts)
     path = os.path.join(lake_for(spark, root, "gold_history"), f"gold_{prefix}_historico")
-    replace_table(gold, path)
+    refresh.publish_gold(gold, path)
     return read_gold(spark, path)
 
 
@@ -162,7 +162,8 @@ def top_occupations(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
 def gold_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """A few rows of stored gold (built first when this input has none)."""
     path = gold_table_path(lake_for(spark, root, "gold"))
-    gold_person_month(spark, root)
+    if not table_exists(spark, path):
+        gold_person_month(spark, root)
     return quality.preview(read_gold(spark, path), n)
 
 
@@ -272,9 +273,9 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     """Split payroll into clean lines and a stored quarantine with reasons."""
     store = lake_for(spark, root, "quarantine")
     clean, held = profiles.split_quarantine(read_domain(spark, root, PAYROLL))
-    replace_months(held, os.path.join(store, "quarantine_remuneracao"))
-    replace_months(clean, os.path.join(store, "clean_remuneracao"))
-    stored = read_months(spark, os.path.join(store, "quarantine_remuneracao"))
+    replace_table(held, os.path.join(store, "quarantine_remuneracao"))
+    replace_table(clean, os.path.join(store, "clean_remuneracao"))
+    stored = read_months(spark, os.path.join(store, "quarantine_remuneracao"), held.schema)
     return stored.select("file_id", "posicao", "cpf", "reason")
 
 
@@ -414,8 +415,8 @@ def _store(spark: SparkSession, root: str, job: str, prefix: str = SOURCE_PREFIX
 
 def _write_silver(spark: SparkSession, root: str, spec, frame: DataFrame) -> DataFrame:
     path = _store(spark, root, "silver").silver(spec)
-    replace_months(frame, path)
-    return read_months(spark, path)
+    replace_table(frame, path)
+    return read_months(spark, path, frame.schema)
 
 
 def silver_payroll(spark: SparkSession, root: str) -> DataFrame:
@@ -463,8 +464,8 @@ def month_slice(spark: SparkSession, root: str, month: str | None = None) -> Dat
     payroll = read_domain(spark, root, PAYROLL)
     month = month or latest_period_of(payroll)
     store = _store(spark, root, "bronze")
-    files = [f for f in refresh.plan_files(_landed(spark, root), months=[month])
-             if f["domain"] == PAYROLL.name]
+    holding = [r[0] for r in payroll.where(F.col("posicao") == month).select("file_id").distinct().collect()]
+    files = [f for f in refresh.plan_files(_landed(spark, root), file_ids=holding) if f["domain"] == PAYROLL.name]
     refresh.ingest_bronze(store, _lines(spark, root), files)
     read_months(spark, store.bronze(PAYROLL)).createOrReplaceTempView("bronze_payroll_layer")
     cols = ", ".join(MONTH_SLICE_COLUMNS)

@@ -29,11 +29,13 @@ def agency_headcount(registry: DataFrame) -> DataFrame:
     has_role = F.col("funcao").isNotNull() & (F.trim("funcao") != "")
     return (
         registry.select(MONTH, "cod_org_lotacao", k.alias(KEY), has_role.alias("_role"))
+        .groupBy(MONTH, "cod_org_lotacao", KEY)
+        .agg(F.count(F.lit(1)).alias("_lines"), F.max("_role").alias("_role"))
         .groupBy(MONTH, "cod_org_lotacao")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct(KEY).alias("persons"),
-            F.count_distinct(F.when(F.col("_role"), F.col(KEY))).alias("persons_with_funcao"),
+            F.sum("_lines").alias("lines"),
+            F.count(KEY).alias("persons"),
+            F.count(F.when(F.col("_role"), F.col(KEY))).alias("persons_with_funcao"),
         )
     )
 
@@ -62,11 +64,17 @@ def leave_by_reason(leave: DataFrame) -> DataFrame:
     The reason ignores case, accents and surrounding blanks: trimmed,
     decomposed without combining marks, upper-cased.
     """
-    reason = F.upper(strip_marks(F.trim("descricao_do_afastamento")))
+    written = (
+        leave.select(MONTH, F.col("descricao_do_afastamento").alias("_text"), cpf_key(LEAVE, leave).alias(KEY))
+        .groupBy(MONTH, "_text", KEY)
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
     return (
-        leave.select(MONTH, reason.alias("reason"), cpf_key(LEAVE, leave).alias(KEY))
+        written.withColumn("reason", F.upper(strip_marks(F.trim("_text"))))
+        .groupBy(MONTH, "reason", KEY)
+        .agg(F.sum("_lines").alias("_lines"))
         .groupBy(MONTH, "reason")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(KEY).alias("persons"))
+        .agg(F.sum("_lines").alias("lines"), F.count(KEY).alias("persons"))
     )
 
 
@@ -249,7 +257,8 @@ def paid_without_registry(payroll: DataFrame, registry: DataFrame) -> DataFrame:
     both = paid.join(registered, [KEY, MONTH], "full")
     # A person has one row per month here, so this window stays small even for the withheld ID.
     by_person = Window.partitionBy(KEY).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    agency = F.last("cod_org_lotacao", ignorenulls=True).over(by_person)
+    known = F.when(F.col("registered"), F.struct("cod_org_lotacao"))
+    agency = F.last(known, ignorenulls=True).over(by_person)["cod_org_lotacao"]
     shared = paid.select(MONTH).distinct().join(registered.select(MONTH).distinct(), MONTH)
     rows = (
         both.withColumn("cod_org_lotacao", agency)
@@ -341,8 +350,9 @@ b AS (SELECT coalesce(p.cpf_norm, r.cpf_norm) AS cpf_norm, coalesce(p.posicao, r
              p.cpf_norm IS NOT NULL AS paid, r.cpf_norm IS NOT NULL AS registered, r.agency
       FROM p FULL JOIN r ON p.cpf_norm = r.cpf_norm AND p.posicao = r.posicao),
 a AS (SELECT posicao, paid, registered,
-             last_value(agency IGNORE NULLS) OVER (PARTITION BY cpf_norm ORDER BY posicao
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cod_org_lotacao
+             last_value(CASE WHEN registered THEN {{'agency': agency}} END IGNORE NULLS)
+                 OVER (PARTITION BY cpf_norm ORDER BY posicao
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW).agency AS cod_org_lotacao
       FROM b)
 SELECT posicao, cod_org_lotacao,
        count(*) FILTER (WHERE paid) AS paid_persons,

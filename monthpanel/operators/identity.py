@@ -1,12 +1,9 @@
 """Identity clusters: which portal persons and join keys belong together.
 
 Portal numbers and join keys form a bipartite graph with an edge for every
-line that carries both. Connected components are found by min-label
-propagation: each round a key takes the least label of its persons and a
-person the least label of its keys. Each round is two joins and two
-aggregates; the labels are checkpointed every round so lineage stays short,
-and a key shared by many persons (the withheld ID) is handled by map-side
-aggregation and adaptive skew-join splitting rather than gathered anywhere.
+line that carries both. Every key links its persons to the least of them, and
+the components of these links are the clusters. Both sides of each join are
+stored first, so a key or a cluster of very many persons is split over tasks.
 """
 
 from __future__ import annotations
@@ -14,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthpanel.operators.components import connected_components
 from monthpanel.operators.standardize import cpf_key
-from monthpanel.session import cut_lineage
+from monthpanel.session import stored
 from monthpanel.specs import DomainSpec
 
 PERSON = "id_servidor_portal"
@@ -30,35 +28,6 @@ def identity_edges(frames: dict[DomainSpec, DataFrame]) -> DataFrame:
     return edges.where(F.col("p").isNotNull() & F.col("k").isNotNull()).distinct()
 
 
-def connected_persons(
-    edges: DataFrame, persons: DataFrame, max_rounds: int = 100
-) -> tuple[DataFrame, DataFrame]:
-    """Least person label of each component: (person labels, key labels)."""
-    edges = cut_lineage(edges)
-    labels = cut_lineage(persons.select("p", F.col("p").alias("label")))
-    key_labels = None
-    for _ in range(max_rounds):
-        key_labels = (
-            edges.join(labels, "p").groupBy("k").agg(F.min("label").alias("label"))
-        )
-        offered = edges.join(key_labels, "k").groupBy("p").agg(F.min("label").alias("offer"))
-        new = (
-            labels.join(offered, "p", "left")
-            .select("p", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        )
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "p").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    key_labels = edges.join(labels, "p").groupBy("k").agg(F.min("label").alias("label"))
-    return labels, key_labels
-
-
 def identity_clusters(frames: dict[DomainSpec, DataFrame]) -> DataFrame:
     """Each portal person with its cluster and the cluster's size."""
     persons = None
@@ -66,16 +35,20 @@ def identity_clusters(frames: dict[DomainSpec, DataFrame]) -> DataFrame:
         p = df.select(F.col(PERSON).alias("p"))
         persons = p if persons is None else persons.unionByName(p)
     persons = persons.where(F.col("p").isNotNull()).distinct()
-    labels, key_labels = connected_persons(identity_edges(frames), persons)
-    n_persons = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_persons"))
-    n_keys = key_labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_keys"))
-    return (
-        labels.join(n_persons, "label")
-        .join(n_keys, "label", "left")
-        .select(
-            F.col("p").alias(PERSON),
-            F.col("label").alias("cluster_id"),
-            "cluster_persons",
-            F.coalesce("cluster_keys", F.lit(0)).cast("bigint").alias("cluster_keys"),
-        )
+    edges = stored(identity_edges(frames))
+    leaders = stored(edges.groupBy("k").agg(F.min("p").alias("leader")))
+    links = edges.join(leaders, "k").select(F.col("p").alias("a"), F.col("leader").alias("b"))
+    found = connected_components(links)
+    labels = stored(
+        persons.join(found, persons["p"] == found["node"], "left").select("p", F.coalesce("root", "p").alias("label"))
+    )
+    of_keys = leaders.join(labels, leaders["leader"] == labels["p"]).select("label", F.lit(0).alias("person"))
+    sizes = stored(
+        labels.select("label", F.lit(1).alias("person"))
+        .union(of_keys)
+        .groupBy("label")
+        .agg(F.count_if(F.col("person") == 1).alias("cluster_persons"), F.count_if(F.col("person") == 0).alias("cluster_keys"))
+    )
+    return labels.join(sizes, "label").select(
+        F.col("p").alias(PERSON), F.col("label").alias("cluster_id"), "cluster_persons", "cluster_keys"
     )

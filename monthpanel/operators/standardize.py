@@ -9,6 +9,8 @@ row per map task, not as one huge sorted group.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +26,12 @@ def cpf_key(spec: DomainSpec, df: DataFrame) -> Column:
     return normalize_id(spec.id_text(df))
 
 
-def with_key(df: DataFrame, spec: DomainSpec, key: str = KEY) -> DataFrame:
-    """Add the join key; raises when the domain has no ID column at all."""
-    return df.withColumn(key, cpf_key(spec, df))
-
-
-def with_amounts(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Add ``<name>_num`` for each listed amount that is present."""
-    present = [c for c in columns if c in df.columns]
-    return df.withColumns({f"{c}_num": parse_amount(c) for c in present})
+def amount_of(df: DataFrame, column: str) -> Column:
+    """An amount as a number; null, with a warning, when the lines lack the column."""
+    if column in df.columns:
+        return parse_amount(column)
+    warnings.warn(f"no column {column}: its amounts are null", stacklevel=3)
+    return F.lit(None).cast("double")
 
 
 def amount_names(spec: DomainSpec = PAYROLL) -> list[str]:
@@ -59,7 +58,7 @@ def payroll_survivors(
     parsed = lines.select(
         k.alias(key),
         F.col(MONTH),
-        *[parse_amount(c).alias(n) for c, n in zip(spec.amount_columns, nums)],
+        *[amount_of(lines, c).alias(n) for c, n in zip(spec.amount_columns, nums)],
         *[F.col(c) for c in raw],
     )
     best = F.max(F.struct(*nums, *raw)).alias("_best")

@@ -6,8 +6,8 @@ the table's identity. Three write modes cover every layer:
 * :func:`replace_months` overwrites only the months present in the data
   (dynamic partition overwrite), so a rerun or reload never doubles rows and
   never touches other months;
-* :func:`replace_table` replaces the whole table, rows and schema (gold);
-* :func:`append_months` adds rows (kept for callers that want plain appends).
+* :func:`replace_partitions` does so for finer partitions (bronze files);
+* :func:`replace_table` replaces the whole table, rows and schema.
 
 A month that must become empty is replaced by writing an empty frame to its
 own partition folder, because an empty dynamic overwrite replaces nothing.
@@ -72,10 +72,6 @@ def replace_table(df: DataFrame, path: str, fmt: str = FORMAT) -> None:
     )
 
 
-def append_months(df: DataFrame, path: str, fmt: str = FORMAT) -> None:
-    df.write.format(fmt).mode("append").partitionBy(MONTH).save(path)
-
-
 def empty_month(spark: SparkSession, df_schema, path: str, month: str, fmt: str = FORMAT) -> None:
     """Make one month of a table empty by overwriting its own folder."""
     fields = [f for f in df_schema.fields if f.name != MONTH]

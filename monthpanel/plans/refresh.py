@@ -86,6 +86,10 @@ class Store:
     def gold(self) -> str:
         return os.path.join(self.root, f"gold_{self.prefix}_servidor_mensal")
 
+    @property
+    def files(self) -> str:
+        return os.path.join(self.root, "_bronze_files")
+
     @property
     def progress(self) -> str:
         return os.path.join(self.root, "_loaded_files")
@@ -157,8 +161,21 @@ def bronze_frame(lines: DataFrame, files: list[dict], layout: tuple[str, ...], d
     )
 
 
-def _file_partitions(spark: SparkSession, table: str, file_id: int) -> set[str]:
-    return set(list_partition_dirs(spark, os.path.join(table, f"{MONTH}=*", f"file_id={file_id}")))
+def _file_partitions(spark: SparkSession, table: str) -> dict[int, set[str]]:
+    """Partition folders of every stored file, from one listing."""
+    out: dict[int, set[str]] = {}
+    for d in list_partition_dirs(spark, os.path.join(table, f"{MONTH}=*", "file_id=*")):
+        out.setdefault(int(d.rstrip("/").rsplit("=", 1)[1]), set()).add(d)
+    return out
+
+
+def stored_files(spark: SparkSession, store: Store) -> dict[tuple[str, str], set[int]]:
+    """Files that bronze has taken in for each domain and folder month."""
+    out: dict[tuple[str, str], set[int]] = {}
+    if table_exists(spark, store.files):
+        for r in spark.read.parquet(store.files).collect():
+            out.setdefault((r["domain"], r[MONTH]), set()).add(r["file_id"])
+    return out
 
 
 def ingest_bronze(store: Store, lines: dict[str, DataFrame], files: list[dict],
@@ -167,29 +184,43 @@ def ingest_bronze(store: Store, lines: dict[str, DataFrame], files: list[dict],
 
     Bronze is partitioned by (month, file): a write replaces exactly the
     partitions of its own files, so files never overwrite each other's
-    lines, even lines recorded under another file's month. Partitions a
-    reloaded file no longer fills are emptied. Returns the (domain, month)
-    pairs whose bronze changed.
+    lines, even lines recorded under another file's month. Emptied are the
+    partitions that a reloaded file no longer fills, and those of a file that
+    another one of the same domain and folder month now replaces. Returns the
+    (domain, month) pairs whose bronze changed.
     """
     if not files:
         return []
     spark = next(iter(lines.values())).sparkSession
     ts = run_timestamp(run_ts)
-    changed = set()
+    changed, taken = set(), stored_files(spark, store)
     for (domain, layout), group in _layout_groups(files).items():
         table = store.bronze(DOMAIN_BY_NAME[domain])
-        before = {f["file_id"]: _file_partitions(spark, table, f["file_id"]) for f in group}
+        before = _file_partitions(spark, table)
         df = bronze_frame(lines[domain], group, layout, domain, ts)
         replace_partitions(df, table, [MONTH, "file_id"])
+        after = _file_partitions(spark, table)
+        again = [f["file_id"] for f in group if f["file_id"] in before]
+        filled = {tuple(r) for r in df.where(F.col("file_id").isin(again)).select("file_id", MONTH).distinct().collect()} if again else set()
         for f in group:
-            after = _file_partitions(spark, table, f["file_id"])
-            for stale in sorted(before[f["file_id"]] - after):
-                empty_partition(spark, df.drop(MONTH, "file_id").schema, stale)
-            for d in before[f["file_id"]] | after:
-                changed.add((domain, d.rstrip("/").split("/")[-2].split("=", 1)[1]))
+            mine = f["file_id"]
+            replaced = taken.get((domain, f[MONTH]), set()) - {mine}
+            stale = {d for d in before.get(mine, set()) if (mine, _month_of(d)) not in filled}
+            for d in sorted(stale.union(*(after.get(old, set()) for old in replaced))):
+                empty_partition(spark, df.drop(MONTH, "file_id").schema, d)
+                changed.add((domain, _month_of(d)))
+            changed |= {(domain, _month_of(d)) for d in after.get(mine, set())}
+    new = [(f["domain"], f[MONTH], f["file_id"]) for f in files if f["file_id"] not in taken.get((f["domain"], f[MONTH]), set())]
+    if new:
+        log = spark.createDataFrame(new, f"domain string, {MONTH} string, file_id bigint")
+        log.coalesce(1).write.mode("append").parquet(store.files)
     return sorted(changed)
 
 
+def _month_of(folder: str) -> str:
+    return folder.rstrip("/").split("/")[-2].split("=", 1)[1]
+
+
 def bronze_file_counts(spark: SparkSession, store: Store, files: DataFrame | None = None) -> DataFrame:
     """Stored lines per file, read back from the four bronze tables.
 
@@ -247,8 +278,10 @@ def build_silver(spark: SparkSession, store: Store, months: list[str] | None = N
         if months is not None:
             bronze = bronze.where(F.col(MONTH).isin(list(months)))
         silver = silver_frame(spec, bronze)
-        replace_months(silver, store.silver(spec))
-        if months is not None:
+        if months is None:
+            replace_table(silver, store.silver(spec))
+        else:
+            replace_months(silver, store.silver(spec))
             present = {r[0] for r in bronze.select(MONTH).distinct().collect()}
             for m in sorted(set(months) - present):
                 if table_exists(spark, store.silver(spec)):
@@ -271,6 +304,17 @@ def stored_window(spark: SparkSession, store: Store, layer: str = "silver") -> t
     return window_bounds(latest_period(read_months(spark, store.table(layer, PAYROLL.name))))
 
 
+def publish_gold(gold: DataFrame, path: str) -> None:
+    """Check gold against its dictionary and replace the stored table, or raise and leave it."""
+    # kept between the check and the write, so it is built once
+    gold = gold.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        assert_publishable(gold)
+        replace_table(gold, path)
+    finally:
+        gold.unpersist()
+
+
 def build_gold(spark: SparkSession, store: Store, run_ts: datetime | None = None) -> DataFrame:
     """Gold from stored silver over the window; checked, then published."""
     d = stored_domains(spark, store)
@@ -278,13 +322,7 @@ def build_gold(spark: SparkSession, store: Store, run_ts: datetime | None = None
     panel = person_month_panel(
         d[PAYROLL.name], d[REGISTRY.name], d[LEAVE.name], d[NOTES.name], months
     )
-    # kept between the dictionary check and the write, so it is built once
-    gold = decorate_gold(panel, store.prefix, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        assert_publishable(gold)
-        replace_table(gold, store.gold)
-    finally:
-        gold.unpersist()
+    publish_gold(decorate_gold(panel, store.prefix, run_ts), store.gold)
     return read_months(spark, store.gold, GOLD_DDL)
 
 
@@ -430,10 +468,15 @@ def register_catalog(spark: SparkSession, store: Store, namespace: str) -> DataF
     names += [(f"gold_{store.prefix}_servidor_mensal", store.gold)]
     for name, path in names:
         if table_exists(spark, path):
+            fields = read_months(spark, path).schema.fields
+            parts = [MONTH, "file_id"] if name.startswith("bronze_") else [MONTH]
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields if f.name not in parts)
+            columns += "".join(f", {p} {'bigint' if p == 'file_id' else 'string'}" for p in parts)
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING parquet "
-                f"OPTIONS (mergeSchema 'true') LOCATION '{path}'"
+                f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({columns}) USING parquet "
+                f"OPTIONS (mergeSchema 'true') PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'"
             )
+            spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
     tables = spark.sql(f"SHOW TABLES IN `{namespace}`").where(~F.col("isTemporary"))
     pat = rf"^(bronze|silver|gold)_{store.prefix}_(.+)$"
     return tables.select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,15 +24,28 @@ def _warehouse(spark: SparkSession) -> str:
     return wh
 
 
+class SharedFolderError(RuntimeError):
+    """A cluster session names no folder that all its machines share."""
+
+
+def _own_folder(spark: SparkSession, name: str, setting: str) -> str:
+    """A folder under the warehouse; on a cluster only if the warehouse was chosen."""
+    warehouse = _warehouse(spark)
+    if not spark.sparkContext.master.startswith("local") and warehouse == os.path.abspath("spark-warehouse"):
+        raise SharedFolderError(f"set {setting} to a folder that all machines share")
+    return os.path.join(warehouse, name)
+
+
 def lake_dir(spark: SparkSession) -> str:
     """Root folder of the stored layers of this session."""
     configured = spark.conf.get(LAKE_CONF, None)
-    return configured or os.path.join(_warehouse(spark), "monthpanel_lake")
+    return configured or _own_folder(spark, "monthpanel_lake", LAKE_CONF)
 
 
 def lake_for(spark: SparkSession, source_root: str, job: str) -> str:
     """A job's own store for one input folder, so inputs never mix."""
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:10]
+    source_root = source_root if "://" in source_root else os.path.abspath(source_root)
+    tag = hashlib.sha1(source_root.encode()).hexdigest()[:10]
     base = os.path.basename(os.path.normpath(source_root)) or "root"
     return os.path.join(lake_dir(spark), f"{base}-{tag}", job)
 
@@ -46,7 +60,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    target = conf or os.path.join(_warehouse(spark), "monthpanel_checkpoints")
+    target = conf or _own_folder(spark, "monthpanel_checkpoints", "spark.checkpoint.dir")
     sc.setCheckpointDir(target)
     return target
 
@@ -55,3 +69,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder (reliable checkpoint)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back.
+
+    The plan starts anew at the files, which survive the loss of an executor, and
+    joins of stored tables can be split where a key has many rows.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -3,19 +3,20 @@
 Files are grouped by header layout and each group is read on its own, so
 columns are matched by name within a layout (a multi-file CSV read matches
 by position); ``enforceSchema`` is off so a file whose header disagrees with
-its group fails loudly. Header names are cleaned into column names, lineage
+its group fails loudly. Columns get the layout's cleaned names, lineage
 (month, file id and path) is attached before the groups are unioned by name.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthpanel.functions.text import clean_name
 from monthpanel.specs import MONTH
 
 ENCODING = "ISO-8859-1"
@@ -26,15 +27,6 @@ class HeaderError(ValueError):
     """Header names that clean to an empty or repeated column name."""
 
 
-def clean_columns(df: DataFrame) -> DataFrame:
-    """Rename every column to its cleaned name; refuse collisions."""
-    names = [clean_name(c) for c in df.columns]
-    bad = [n for n, k in Counter(names).items() if n == "" or k > 1]
-    if bad:
-        raise HeaderError(f"header names clean to empty or repeated names: {bad} from {df.columns}")
-    return df.toDF(*names)
-
-
 def read_csv_group(spark: SparkSession, root: str, files: list[dict], encoding: str = ENCODING,
                    sep: str = SEPARATOR, multi_line: bool = False, mode: str = "PERMISSIVE",
                    escape: str | None = None) -> DataFrame:
@@ -62,10 +54,15 @@ def read_csv_group(spark: SparkSession, root: str, files: list[dict], encoding:
         .option("mode", mode)
         .csv(paths)
     )
-    df = clean_columns(raw)
-    rel = F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), r"(raw/[^/]+/[^/]+)", 1)
+    layout = files[0].get("layout_columns")
+    df = raw.toDF(*layout) if layout else raw
+    written = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.regexp_extract(written, re.escape(urlsplit(root).path.rstrip("/")) + "/(.*)", 1)
     ids = F.create_map(*[x for f in files for x in (F.lit(f["file_path"]), F.lit(f["file_id"]))])
     months = F.create_map(*[x for f in files for x in (F.lit(f["file_path"]), F.lit(f[MONTH]))])
+    depths = {f["file_path"].count("/") + 1 for f in files}
+    parts = [F.substring_index(below, "/", n) for n in depths]
+    rel = F.coalesce(*[F.when(ids[p].isNotNull(), p) for p in parts])
     return df.select(
         ids[rel].cast("bigint").alias("file_id"),
         months[rel].alias(MONTH),

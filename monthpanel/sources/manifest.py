@@ -81,7 +81,7 @@ def duplicate_inputs(manifest: DataFrame) -> DataFrame:
 
 def check_unique_inputs(manifest: DataFrame) -> None:
     """Reject the run when two files share a month and domain."""
-    dupes = duplicate_inputs(manifest).limit(20).collect()
+    dupes = duplicate_inputs(manifest).collect()
     if dupes:
         detail = "; ".join(f"{r[MONTH]}/{r['domain']}: {list(r['paths'])}" for r in dupes)
         raise DuplicateInputError(f"several files for one month and domain: {detail}")

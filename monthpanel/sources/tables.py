@@ -21,16 +21,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_domain(spark: SparkSession, root: str, spec: DomainSpec) -> DataFrame:
     """The parsed lines of one domain: one row per data line of its files."""
     return read_table(spark, root, spec.table)
-
-
-def read_layer(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A stored, month-partitioned layer table.
-
-    Months with different header layouts are stored with their own columns,
-    so the read merges schemas; a declared schema skips partition type
-    inference, keeping ``posicao`` as text.
-    """
-    reader = spark.read.option("mergeSchema", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

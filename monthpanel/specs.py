@@ -8,7 +8,7 @@ registry, leave and notes, one file per domain and month.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ class DomainSpec:
 
     ``id_columns`` are ID aliases; the ID text of a line is the first
     non-null of them. ``occupation_columns`` likewise give the occupation
-    text. ``amount_columns`` are the money columns that gold keeps, in the
+    text; lines that have none of these columns use ``other_occupation_columns``. ``amount_columns`` are the money columns that gold keeps, in the
     order that picks the surviving line of a duplicated key;
     ``all_amount_columns`` are every money column checked for parse errors.
     """
@@ -35,7 +35,7 @@ class DomainSpec:
     occupation_columns: tuple[str, ...] = ()
     amount_columns: tuple[str, ...] = ()
     all_amount_columns: tuple[str, ...] = ()
-    kept_columns: tuple[str, ...] = field(default=())
+    other_occupation_columns: tuple[str, ...] = ()
 
     def id_text(self, df=None) -> Column:
         cols = [c for c in self.id_columns if df is None or c in df.columns]
@@ -45,6 +45,7 @@ class DomainSpec:
 
     def occupation_text(self, df=None) -> Column:
         cols = [c for c in self.occupation_columns if df is None or c in df.columns]
+        cols = cols or [c for c in self.other_occupation_columns if c in df.columns]
         if not cols:
             return F.lit(None).cast("string")
         return F.coalesce(*[F.col(c) for c in cols]) if len(cols) > 1 else F.col(cols[0])
@@ -80,8 +81,9 @@ PAYROLL = DomainSpec(
 REGISTRY = DomainSpec(
     name="cadastro",
     table="registry_lines",
-    id_columns=("cpf", "cpf_servidor"),
+    id_columns=("cpf", "cpf_servidor", "cpf_beneficiario"),
     occupation_columns=("cargo", "descricao_cargo"),
+    other_occupation_columns=("funcao", "descricao_funcao", "ocupacao"),
 )
 LEAVE = DomainSpec(name="afastamento", table="leave_lines", id_columns=("cpf",))
 NOTES = DomainSpec(name="observacoes", table="note_lines", id_columns=("cpf",))

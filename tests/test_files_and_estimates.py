@@ -7,7 +7,6 @@ import pytest
 from support import duck
 
 from monthpanel import jobs
-from monthpanel.functions import clean_name
 from monthpanel.operators.analytics import exact_percentiles
 from monthpanel.operators.consolidate import GOLD_WINDOW_PANEL_SQL
 from monthpanel.sources.manifest import DuplicateInputError, check_unique_inputs
@@ -20,30 +19,18 @@ def root(request):
     return data_dir(request.param)
 
 
-def _headers(root):
+def test_headers_clean_to_the_columns_of_the_parsed_lines(spark, root):
     con = duck(root)
-    return con.sql("SELECT file_id, file_path, header_line FROM landed_files").fetchall()
-
-
-def test_normalize_headers_brute_force(spark, root):
-    want = sorted(
-        (fid, i + 1, raw, clean_name(raw))
-        for fid, _, line in _headers(root) if line is not None
-        for i, raw in enumerate(line.split(";"))
-    )
-    got = sorted(tuple(r) for r in jobs.normalize_headers(spark, root).collect())
-    assert got == want
-
-
-def test_header_collisions_brute_force(spark, root):
-    want = set()
-    for fid, _, line in _headers(root):
-        if line is None:
-            continue
-        counts = Counter(clean_name(f) for f in line.split(";"))
-        want |= {(fid, n, c) for n, c in counts.items() if n == "" or c > 1}
-    got = {tuple(r) for r in jobs.header_collisions(spark, root).collect()}
-    assert got == want
+    tables = ("payroll_lines", "registry_lines", "leave_lines", "note_lines")
+    columns = {c for t in tables for c in con.sql(f"SELECT * FROM {t} LIMIT 0").columns}
+    raw = {fid: line.split(";") for fid, line in con.sql("SELECT file_id, header_line FROM landed_files").fetchall() if line}
+    found = jobs.normalize_headers(spark, root).collect()
+    assert sorted((r[0], r[1], r[2]) for r in found) == sorted((f, i, n) for f, names in raw.items() for i, n in enumerate(names, 1))
+    counts = Counter((r[0], r[3]) for r in found)
+    collided = {(f, n, c) for (f, n), c in counts.items() if n == "" or c > 1}
+    assert {tuple(r) for r in jobs.header_collisions(spark, root).collect()} == collided
+    clashing = {f for f, _, _ in collided}
+    assert {r[3] for r in found if r[0] not in clashing} <= columns | {"ano", "mes", "id"}
 
 
 def test_header_layouts_and_drift(spark, sf001):

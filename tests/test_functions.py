@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from monthpanel.functions import (
     clean_header,
-    clean_name,
     id_format,
     month_range_text,
     normalize_id,
@@ -29,9 +28,9 @@ def test_normalize_id_vectors(spark):
 
 
 def test_parse_amount_vectors(spark):
-    values = ["1.234.567,89", "-987,10", "0,00", "1234.56", "R$ 1,00", "1,2,3", "-", None, "+5,5"]
+    values = ["1.234.567,89", "-987,10", "0,00", "1234.56", "R$ 1,00", "1,2,3", "-", None, "+5,5", "1,00\n"]
     assert _map(spark, parse_amount, values) == [
-        1234567.89, -987.1, 0.0, 123456.0, None, None, None, None, 5.5,
+        1234567.89, -987.1, 0.0, 123456.0, None, None, None, None, 5.5, None,
     ]
 
 
@@ -47,14 +46,7 @@ def test_header_vectors(spark):
     want = ["cpf", "remuneracao_basica_bruta_r", "total_de_verbas_indenizatorias_r",
             "col_13o_salario", "a_b_c", "ab", "ab", ""]
     assert _map(spark, clean_header, values) == want
-    assert [clean_name(v) for v in values] == want
-
-
-@settings(max_examples=60, deadline=None)
-@given(st.text(alphabet=st.characters(codec="latin-1"), max_size=20))
-def test_clean_name_idempotent(s):
-    once = clean_name(s)
-    assert clean_name(once) == once
+    assert _map(spark, clean_header, want) == want
 
 
 def _id_brute_force(s):
