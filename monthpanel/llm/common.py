@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,23 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from monthpanel.session import ensure_checkpoint_dir
 
 #: Text that a task turns into arrays at once; a longer single text is taken alone.
 BLOCK_BYTES = 12 << 20
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as Parquet under the shared checkpoint folder and read back.
-
-    The plan starts anew at the files, which survive the loss of an executor.
-    """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}

@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthpanel.llm.common import stored, text_blocks
+from monthpanel.llm.common import text_blocks
+from monthpanel.session import stored
 
 STRENGTH, DISCOUNT = 1.0, 0.75
 SWEEPS, BURN_IN = 6, 2

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from monthpanel.llm.common import free_name, stored
+from monthpanel.llm.common import free_name
+from monthpanel.session import stored
 
 #: Entropy of the weights, as a share of that of equal weights.
 EVENNESS = 0.9

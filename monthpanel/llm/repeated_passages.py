@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthpanel.llm.common import stored, text_blocks
+from monthpanel.llm.common import text_blocks
+from monthpanel.session import stored
 from monthpanel.llm.suffix_arrays import induced_order
 
 #: Length in bytes of a string that may stand only once.
