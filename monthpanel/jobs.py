@@ -25,6 +25,7 @@ from monthpanel.operators import (
     identity,
     profiles,
     quality,
+    reconcile,
     standardize,
     titles,
 )
@@ -253,6 +254,14 @@ def occupation_labels(spark: SparkSession, root: str) -> DataFrame:
     return profiles.occupation_labels(read_domain(spark, root, REGISTRY))
 
 
+def reporting_periods(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    return manifest.reporting_coverage(_landed(spark, root), as_of)
+
+
+def net_pay_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.net_pay_reconciliation(read_table(spark, root, "payroll_statements"))
+
+
 def payroll_duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return profiles.payroll_duplicate_conflicts(read_domain(spark, root, PAYROLL))
 

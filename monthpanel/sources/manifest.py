@@ -106,6 +106,24 @@ def missing_inputs(
     )
 
 
+def reporting_coverage(landed: DataFrame, as_of: str | None = None) -> DataFrame:
+    """The four months to report on a day, and how many domains have landed by then.
+
+    Extracts appear about two months late, so the months lie two to five months
+    before that of ``as_of`` (by default the UTC day of the newest file).
+    """
+    day = lambda ts: F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+    run = F.to_date(F.lit(as_of)) if as_of else F.lit(landed.agg(F.max(day("landed_ts"))).first()[0]).cast("date")
+    months = landed.sparkSession.range(2, 6).select(
+        F.date_format(F.add_months(F.trunc(run, "month"), -F.col("id").cast("int")), "yyyy-MM").alias(MONTH),
+        F.col("id").cast("int").alias("months_back"),
+    )
+    there = file_manifest(landed, ("landed_ts",)).where(day("landed_ts") <= run).select(MONTH, "domain").distinct()
+    return months.join(there, MONTH, "left").groupBy(MONTH, "months_back").agg(
+        F.count("domain").cast("int").alias("domains_landed")
+    )
+
+
 def late_files(landed: DataFrame) -> DataFrame:
     """Files that landed after a later month of the same domain had landed.
 
@@ -152,6 +170,13 @@ WHERE regexp_full_match(dir, 'raw/posicao=[0-9]{{4}}-[0-9]{{2}}') AND {_DOMAIN_S
 
 FILE_MANIFEST_SQL = f"SELECT file_id, posicao, domain, file_path FROM ({DOMAIN_FILES_SQL})"
 
+REPORTING_COVERAGE_SQL = f"""
+WITH run AS (SELECT max(landed_ts AT TIME ZONE 'UTC')::DATE AS day FROM landed_files),
+months AS (SELECT strftime(date_trunc('month', day) - to_months(k::INTEGER), '%Y-%m') AS posicao, k::INTEGER AS months_back
+           FROM run, range(2, 6) r(k))
+SELECT m.posicao, m.months_back, count(DISTINCT f.domain)::INTEGER AS domains_landed
+FROM months m LEFT JOIN ({DOMAIN_FILES_SQL}) f USING (posicao) GROUP BY ALL"""
+
 MISSING_INPUTS_SQL = f"""
 SELECT m.posicao, d.domain
 FROM (SELECT strftime(x, '%Y-%m') AS posicao

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("landed_files", "payroll_lines", "registry_lines", "leave_lines", "note_lines")
+TABLES = ("landed_files", "payroll_lines", "registry_lines", "leave_lines", "note_lines", "payroll_statements")
 
 
 def data_dir(name: str) -> str:

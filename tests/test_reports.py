@@ -2,7 +2,7 @@ import pytest
 from support import assert_same, duck
 
 from monthpanel import jobs
-from monthpanel.operators import analytics, audit, history, profiles, quality, rollups, standardize, window
+from monthpanel.operators import analytics, audit, history, profiles, quality, reconcile, rollups, standardize, window
 from monthpanel.operators.consolidate import GOLD_BY_PORTAL_ID_SQL
 from monthpanel.sources import manifest
 
@@ -20,6 +20,8 @@ CASES = [
     ("top_occupations", quality.TOP_OCCUPATIONS_SQL),
     ("file_manifest", manifest.FILE_MANIFEST_SQL),
     ("missing_inputs", manifest.MISSING_INPUTS_SQL),
+    ("reporting_periods", manifest.REPORTING_COVERAGE_SQL),
+    ("net_pay_reconciliation", reconcile.NET_PAY_RECONCILIATION_SQL),
     ("late_file_report", manifest.LATE_FILE_REPORT_SQL),
     ("normalize_ids", profiles.NORMALIZE_IDS_SQL),
     ("id_format_profile", profiles.ID_FORMAT_PROFILE_SQL),
