@@ -194,8 +194,12 @@ def with_language(docs: DataFrame, model: LanguageModel, result: str, text: str
     return docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(result, LANGUAGE)]))
 
 
-def keep_known_languages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang", min_score: float = 0.5) -> DataFrame:
-    """``docs`` whose text is mostly in one of the languages that their labels name."""
+def keep_known_languages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang", min_score: float = 0.3) -> DataFrame:
+    """``docs`` in the languages that their labels name.
+
+    Text that mixes these languages stays: its main one has about half of the
+    score. Rejected is text without a letter, and text that no language explains.
+    """
     result = free_name(docs, "language")
     found = with_language(docs, train(docs, key=key, text=text, lang=lang), result, text)
     return found.where((F.col(f"{result}.lang") != UNKNOWN) & (F.col(f"{result}.score") >= min_score)).drop(result)
