@@ -23,6 +23,8 @@ from monthpanel.llm.common import free_name, text_blocks, with_column
 UNKNOWN = "und"
 #: Training passages, taken from all labelled rows by hash, and their length in characters.
 PASSAGES, PASSAGE_CHARS = 4000, 400
+#: Text labelled at once; its words' arrays take some eighty times as much memory.
+BLOCK_BYTES = 3 << 20
 EPOCHS, STEP, DECAY = 40, 0.3, 1e-3
 SLOT_BITS = 18
 BLANK = 32
@@ -164,12 +166,16 @@ def train(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", lang:
     """A model of the languages in ``labelled``, from one short passage of each of at most ``passages`` rows.
 
     Rows are chosen, and the place of the passage in the text, by a hash; rows
-    without text or language are left out.
+    without text or language are left out. The hash first thins the rows to little
+    more than needed, so that what reaches the driver does not grow with them.
     """
+    labelled = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    share = 1.5 * passages / max(1, labelled.count())
+    order = F.xxhash64(key, lang, text)
     place = F.pmod(F.xxhash64(key, F.lit("place")), F.greatest(F.lit(1), F.length(text) - PASSAGE_CHARS)).cast("int") + 1
     taken = (
-        labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-        .select(F.xxhash64(key, lang).alias("order"), F.substring(text, place, F.lit(PASSAGE_CHARS)).alias("text"), F.col(lang).alias("lang"))
+        labelled.where(F.pmod(order, F.lit(1 << 30)) < share * (1 << 30))
+        .select(order.alias("order"), F.substring(text, place, F.lit(PASSAGE_CHARS)).alias("text"), F.col(lang).alias("lang"))
         .orderBy("order", "text", "lang")
         .limit(passages)
     )
@@ -186,7 +192,7 @@ def with_language(docs: DataFrame, model: LanguageModel, result: str, text: str
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_blocks(batches, text):
+        for part, texts in text_blocks(batches, text, BLOCK_BYTES):
             found = [dict(zip(LANGUAGE.names, x)) for x in shared.value.identify(texts)]
             kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
             yield with_column(part, result, pa.array(found, kind))
