@@ -5,19 +5,22 @@ shorter strings in it. Equal strings have equal anchors, so only text round
 anchors that occur twice can repeat. Neighbouring strings with one anchor form a
 stretch. Equal stretches are found by counting; those that share an anchor but
 differ go to a shard whose suffixes are put in order by induced sorting, and
-neighbours there with ``size`` bytes in common are repeats.
+neighbours there with ``size`` bytes in common are repeats. An anchor with more
+text than a shard holds, such as that of a passage that many documents quote, is
+not sorted in one place: its strings are counted one by one, by their hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from monthpanel.llm.common import text_blocks
 from monthpanel.session import stored
@@ -33,6 +36,7 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 PLACE_BITS, PLACES = np.uint64(24), np.uint64((1 << 24) - 1)
 
 STRETCH = "row long, start long, n long, anchor long, content long, looped boolean"
+STRING = "row long, start long, anchor long, copies long, string long"
 
 
 @lru_cache(1)
@@ -56,6 +60,13 @@ def _least(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
+def _hasher(text: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the bytes of ``text`` between given starts and ends."""
+    power, inverse = _powers(1 << max(21, int(len(text)).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power[: len(text)], dtype=np.uint64)])
+    return lambda a, b: _mixed((sums[b] - sums[a]) * inverse[a])
+
+
 def stretches(text: np.ndarray, size: int, choices: int) -> tuple[np.ndarray, ...]:
     """Stretches of the strings of ``size`` bytes in ``text``: start, number of strings, anchor, content, looped.
 
@@ -64,10 +75,7 @@ def stretches(text: np.ndarray, size: int, choices: int) -> tuple[np.ndarray, ..
     """
     if len(text) < size:
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, bool),)
-    rooted = 1 << max(21, int(len(text)).bit_length())
-    power, inverse = _powers(rooted)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power[: len(text)], dtype=np.uint64)])
-    hashed = lambda a, b: _mixed((sums[b] - sums[a]) * inverse[a])
+    hashed = _hasher(text)
     gram = size - choices + 1
     at = np.arange(len(text) - gram + 1)
     values, place = hashed(at, at + gram) >> PLACE_BITS << PLACE_BITS, at.astype(np.uint64) & PLACES
@@ -118,6 +126,31 @@ def _sort_shard(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["row", "start", "n"]).astype("int64")
 
 
+def _find_strings(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A row for every string of the wanted stretches."""
+    names = [x.split()[0] for x in STRING.split(", ")]
+    for part, texts in text_blocks(batches, "text", BLOCK_BYTES):
+        for row, t, wanted in zip(part.column("row").to_pylist(), texts, part.column("wanted").to_pylist()):
+            hashed = _hasher(np.frombuffer(t, np.uint8))
+            start, n, anchor, copies = (np.array([x[k] for x in wanted], np.int64) for k in ("start", "n", "anchor", "copies"))
+            at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+            columns = np.full(len(at), row), at, np.repeat(anchor, n), np.repeat(copies, n), hashed(at, at + size).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+
+def _counted_runs(strings: DataFrame) -> DataFrame:
+    """Runs of repeated strings in the stretches that occur once, as ``_sort_shard`` has them.
+
+    Counts are added up before they are dealt out, so that a string of many
+    documents is no more work for one task than any other.
+    """
+    name = ["anchor", "string"]
+    repeated = stored(strings.groupBy(*name).agg(F.sum("copies").alias("n")).where("n > 1").select(*name))
+    met = strings.where("copies = 1").join(repeated, name).select("row", "start")
+    run = F.col("start") - F.row_number().over(Window.partitionBy("row").orderBy("start"))
+    return met.withColumn("run", run).groupBy("row", "run").agg(F.min("start").alias("start"), F.count("*").alias("n")).drop("run")
+
+
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Maximal runs that the (start, end) spans cover."""
     runs: list[tuple[int, int]] = []
@@ -146,12 +179,16 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("one"), F.max("looped").alias("looped")
         )
     )
-    shared = contents.groupBy("anchor").agg((F.count("*") > 1).alias("differ"))
-    unclear = contents.join(shared, "anchor").where("differ or looped").select("anchor", "content", "copies", "n", "one.*")
+    shared = contents.groupBy("anchor").agg((F.count("*") > 1).alias("differ"), (F.sum(F.col("n") + size) > SHARD_BYTES).alias("large"))
+    unclear = contents.join(shared, "anchor").where("differ or looped").select("anchor", "content", "copies", "n", "large", "one.*")
     unclear = stored(unclear)
 
-    shards = 1 + (unclear.agg(F.sum(F.col("n") + size)).first()[0] or 0) // SHARD_BYTES
-    wanted = unclear.groupBy("row").agg(F.collect_list(F.struct("start", "n", "anchor", "copies")).alias("wanted"))
+    sorted_bytes, any_large = unclear.agg(F.sum(F.when(~F.col("large"), F.col("n") + size)), F.max("large")).first()
+    shards = 1 + (sorted_bytes or 0) // SHARD_BYTES
+
+    def with_wanted(chosen: Column) -> DataFrame:
+        wanted = unclear.where(chosen).groupBy("row").agg(F.collect_list(F.struct("start", "n", "anchor", "copies")).alias("wanted"))
+        return rows.select("row", "text").join(wanted, "row")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches, "text", BLOCK_BYTES):
@@ -164,11 +201,14 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             columns = zip(*taken) if taken else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "start", "anchor", "copies", "text"])
 
-    pieces = rows.select("row", "text").join(wanted, "row").mapInArrow(cut, "row long, start long, anchor long, copies long, text binary")
+    pieces = with_wanted(~F.col("large")).mapInArrow(cut, "row long, start long, anchor long, copies long, text binary")
     differing = (
         pieces.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
         .applyInPandas(lambda x: _sort_shard(x, size), "row long, start long, n long")
     )
+    if any_large:
+        strings = with_wanted(F.col("large")).mapInArrow(lambda b: _find_strings(b, size), STRING)
+        differing = differing.union(_counted_runs(stored(strings)).select("row", "start", "n"))
     copied = stored(contents.where("copies > 1").select("anchor", "content", "n"))
     equal = found.join(copied, ["anchor", "content", "n"]).select("row", "start", "n")
     spans = F.struct(F.col("start"), (F.col("start") + F.col("n") + size - 1).alias("end"))

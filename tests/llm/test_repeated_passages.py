@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from monthpanel.llm import repeated_passages
 from monthpanel.llm.repeated_passages import remove_repeats, repeated_starts
 from monthpanel.llm.suffix_arrays import doubled_order, induced_order
 
@@ -56,3 +57,24 @@ def test_removed_bytes_match_a_table_of_all_strings(spark):
     assert sorted((str(r.doc_id), r.n_bytes, bytes(r.kept)) for r in found) == sorted(want)
     assert all(a.end < b.start for r in found for a, b in zip(r.removed, r.removed[1:]))
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_passage_of_many_documents_is_not_sorted_in_one_place(spark, monkeypatch):
+    rng, limit = random.Random(5), 1500
+    make = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage, pair = make(30), make(40)
+    texts = [make(rng.randrange(40, 60)) + passage + make(50) for _ in range(400)]
+    texts += [make(30) + pair + make(9), pair + make(30), make(3) * 3000, texts[0], make(200)]
+    sort = repeated_passages._sort_shard
+
+    def sort_little(rows, size):
+        assert rows["text"].str.len().sum() < 4 * limit
+        return sort(rows, size)
+
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", limit)
+    monkeypatch.setattr(repeated_passages, "_sort_shard", sort_little)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, size=24, choices=8).collect()}
+    raw = [t.encode() for t in texts]
+    gone = {(k, i + j) for k, i in repeats(raw, 24) for j in range(24)}
+    assert found == {k: bytes(b for i, b in enumerate(t) if (k, i) not in gone) for k, t in enumerate(raw)}
