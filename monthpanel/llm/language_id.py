@@ -32,7 +32,7 @@ BLANK = 32
 #: Lower-cases A-Z and turns other ASCII than letters into blanks.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
-LANGUAGE = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
+LANGUAGE = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("known", T.DoubleType())])
 
 
 def has_letter(text: bytes) -> bool:
@@ -107,18 +107,26 @@ class LanguageModel:
         both = ahead * back
         return both / both.sum(axis=1, keepdims=True)
 
-    def identify(self, texts: list[bytes]) -> list[tuple[str, float]]:
-        """Each text's main language and its mean probability over the words."""
+    def identify(self, texts: list[bytes]) -> list[tuple[str, float, float]]:
+        """Each text's main language, its mean probability over the words, and how well the words are known.
+
+        The last is the mean of each word's best probability, whatever its language,
+        from 0 (all languages are as likely) to 1.
+        """
         if not self.languages:
-            return [(UNKNOWN, 0.0)] * len(texts)
+            return [(UNKNOWN, 0.0, 0.0)] * len(texts)
         words = Words.of(texts)
-        sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(self.word_probabilities(words), axis=0, dtype=float)])
+        chances, n_languages = self.word_probabilities(words), len(self.languages)
+        chances = np.column_stack([chances, chances.max(axis=1)])
+        sums = np.concatenate([np.zeros((1, n_languages + 1)), np.cumsum(chances, axis=0, dtype=float)])
         ends = np.cumsum(words.counts)
         mean = (sums[ends] - sums[ends - words.counts]) / np.maximum(words.counts, 1)[:, None]
-        best = mean.argmax(axis=1)
+        best = mean[:, :-1].argmax(axis=1)
+        known = (mean[:, -1] * n_languages - 1) / (n_languages - 1) if n_languages > 1 else mean[:, -1]
+        mean, known = np.clip(mean, 0, 1), np.clip(known, 0, 1)
         return [
-            (self.languages[b], float(min(1.0, max(0.0, m[b])))) if n and has_letter(t) else (UNKNOWN, 0.0)
-            for t, b, m, n in zip(texts, best, mean, words.counts)
+            (self.languages[b], float(m[b]), float(k)) if n and has_letter(t) else (UNKNOWN, 0.0, 0.0)
+            for t, b, m, k, n in zip(texts, best, mean, known, words.counts)
         ]
 
 
@@ -183,9 +191,10 @@ def train(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", lang:
 
 
 def with_language(docs: DataFrame, model: LanguageModel, result: str, text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``result``: main language and its score from 0 to 1.
+    """``docs`` with a struct column ``result``: main language, its score and how well
+    the words are known, both from 0 to 1.
 
-    A null text or one without a letter is ``und`` with score 0, and so is every
+    A null text or one without a letter is ``und`` with zeros, and so is every
     text if nothing was learned. Other columns pass through; ``result`` must be a
     new name. No rows give none.
     """
@@ -194,18 +203,19 @@ def with_language(docs: DataFrame, model: LanguageModel, result: str, text: str
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches, text, BLOCK_BYTES):
             found = [dict(zip(LANGUAGE.names, x)) for x in shared.value.identify(texts)]
-            kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
+            kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("known", pa.float64())])
             yield with_column(part, result, pa.array(found, kind))
 
     return docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(result, LANGUAGE)]))
 
 
-def keep_known_languages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang", min_score: float = 0.3) -> DataFrame:
+def keep_known_languages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang", min_known: float = 0.05) -> DataFrame:
     """``docs`` in the languages that their labels name.
 
-    Text that mixes these languages stays: its main one has about half of the
-    score. Rejected is text without a letter, and text that no language explains.
+    Text that mixes these languages stays, however many they are: each word counts
+    with the language that explains it best. Rejected is text without a letter, and
+    text whose words are about as likely in every language.
     """
     result = free_name(docs, "language")
     found = with_language(docs, train(docs, key=key, text=text, lang=lang), result, text)
-    return found.where((F.col(f"{result}.lang") != UNKNOWN) & (F.col(f"{result}.score") >= min_score)).drop(result)
+    return found.where((F.col(f"{result}.lang") != UNKNOWN) & (F.col(f"{result}.known") >= min_known)).drop(result)

@@ -55,3 +55,12 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and kept.count() == len(rows) - 2
     assert with_language(docs, train(docs.limit(0)), "found").where("found.lang != 'und'").count() == 0
     assert with_language(docs.limit(0), train(docs), "found").count() == 0
+
+
+def test_text_in_many_known_languages_is_kept(spark):
+    rng = random.Random(3)
+    word = lambda i: "".join(rng.choices("abcdefghijklmnopqrstuvwx"[4 * i : 4 * i + 4], k=5))
+    rows = [(i, " ".join(word(i % 6) for _ in range(40)), f"l{i % 6}") for i in range(240)]
+    rows.append((999, " ".join(word(i) for i in range(6) for _ in range(20)), None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert keep_known_languages(docs).count() == len(rows)
