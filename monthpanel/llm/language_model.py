@@ -11,12 +11,14 @@ Tasks work on blocks of texts. A block sends its distinct words, and then its
 distinct pairs, as packed arrays to the bucket that owns them, and gets their
 statistics back, so what moves grows with the distinct pairs of blocks and no
 frequent word meets in one place: a restaurant with many customers is split into
-slices of its dishes, each of which estimates the tables of the whole.
+slices of its dishes. These are seated in rounds, each given the tables that all
+slices together had in the round before, until that total stands still.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -37,20 +39,29 @@ SWEEPS, BURN_IN = 6, 2
 BUCKET_ENTRIES = 3_000_000
 #: Customers of a slice of a large restaurant.
 SLICE_CUSTOMERS = 1_000_000
+#: Slices are seated again until their restaurant's tables change by less than this share.
+SETTLED, MOST_ROUNDS = 0.01, 20
 END_HASH = np.uint64(0x51ED270B7A3C4D21)
 
 MESSAGE = "bucket int, block long, names binary, counts binary, priors binary, sizes binary"
-REPLY = "bucket int, block long, counts binary, tables binary, customers long, types long, all_tables double"
+REPLY = "bucket int, block long, counts binary, tables binary, customers long, types long, all_tables double, large binary"
+SLICE = "place long, tables double"
 
 
 def seat(
-    counts: np.ndarray, prior: np.ndarray, restaurant: np.ndarray, slices: np.ndarray, rng: np.random.Generator
+    counts: np.ndarray,
+    prior: np.ndarray,
+    restaurant: np.ndarray,
+    slices: np.ndarray,
+    rng: np.random.Generator,
+    whole: np.ndarray | None = None,
 ) -> np.ndarray:
     """Mean number of tables per dish over Gibbs sweeps.
 
     ``counts`` are a dish's customers, ``prior`` its probability in the parent,
     ``restaurant`` where it is served and ``slices`` (per restaurant) into how many
-    parts that was split. A sweep takes away all customers of a dish and seats them
+    parts of the same kind that was split, or ``whole`` its tables in all parts, if
+    they are known. A sweep takes away all customers of a dish and seats them
     again given the other dishes' tables: one by one at first, later in parties of
     an eighth of those seated.
     """
@@ -58,7 +69,7 @@ def seat(
     c, p, r = counts[order], prior[order], restaurant[order]
     tables, mean = (c > 0).astype(float), np.zeros(len(c))
     for sweep in range(SWEEPS):
-        others = (slices * np.bincount(r, tables, len(slices)))[r] - tables
+        others = np.maximum((slices * np.bincount(r, tables, len(slices)) if whole is None else whole)[r] - tables, 0)
         tables, seated = (c > 0).astype(float), 1
         while n := int(np.searchsorted(-c, -seated)):
             party = np.minimum(c[:n] - seated, max(1, seated // 8))
@@ -141,8 +152,34 @@ def _send_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
         yield _rows(list(_send(row["block"], _word_owner(words, buckets), words, trained, one, one)), MESSAGE)
 
 
-def _bucket(messages: pd.DataFrame, buckets: int, of_words: bool) -> pd.DataFrame:
-    """Customers and mean tables of all entries of a bucket, sent back to the blocks that asked."""
+def _split(customers: np.ndarray) -> np.ndarray:
+    """Into how many slices a restaurant is cut, as a power of two."""
+    return np.log2(1 + customers // SLICE_CUSTOMERS).round().astype(np.uint64)
+
+
+def _place(word: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """32 bits that name a slice of a word's restaurant."""
+    return (word + part * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+
+
+@dataclass
+class _Slices:
+    """Tables of the restaurants that are cut: those that seating went by, and those that came of it."""
+
+    places: np.ndarray  # of all slices, ascending
+    given: np.ndarray
+    tables: np.ndarray
+
+    def seated(self, names: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tables of a bucket's entries in slices, the same whenever it is asked, and of their restaurants."""
+        places, served = np.unique(names >> np.uint64(32), return_inverse=True)
+        at = np.searchsorted(self.places, places)
+        rng = np.random.default_rng(int(names[0]))
+        return seat(counts, prior, served, np.ones(len(places)), rng, self.given[at]), self.tables[at][served]
+
+
+def _merged(messages: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """A bucket's distinct names, their counts, priors and sizes, and where each block's entries are among them."""
     columns = {
         name: [_unpacked(x, kind) for x in messages[name]]
         for name, kind in (("names", np.uint64), ("counts", np.int64), ("priors", np.float16), ("sizes", np.float16))
@@ -150,22 +187,63 @@ def _bucket(messages: pd.DataFrame, buckets: int, of_words: bool) -> pd.DataFram
     lengths = np.cumsum([len(x) for x in columns["names"]])[:-1]
     names, first, entry = np.unique(np.concatenate(columns["names"]), return_index=True, return_inverse=True)
     counts = np.bincount(entry, np.concatenate(columns["counts"]), len(names)).astype(np.int64)
+    return names, counts, *(np.concatenate(columns[x])[first] for x in ("priors", "sizes")), np.split(entry, lengths)
+
+
+def _gathered(messages: pd.DataFrame) -> pd.DataFrame:
+    """One message with all entries of a bucket."""
+    *entries, _ = _merged(messages)
+    return pd.DataFrame([(messages["bucket"].iloc[0], 0, *map(_packed, entries))], columns=[x.split()[0] for x in MESSAGE.split(", ")])
+
+
+def _slice_tables(batches: Iterator[pa.RecordBatch], slices: _Slices) -> Iterator[pa.RecordBatch]:
+    """The tables of every slice in the gathered messages."""
+    for row in (r for b in batches for r in b.to_pylist()):
+        names, counts, prior = (_unpacked(row[x], k) for x, k in (("names", np.uint64), ("counts", np.int64), ("priors", np.float16)))
+        tables, _ = slices.seated(names, counts, 10.0 ** prior.astype(float))
+        places, served = np.unique(names >> np.uint64(32), return_inverse=True)
+        yield _rows(list(zip(places.tolist(), np.bincount(served, tables).tolist())), SLICE)
+
+
+def _settled(gathered: DataFrame, words: np.ndarray, customers: np.ndarray) -> _Slices:
+    """Seat the slices of the large restaurants of ``words`` until their tables agree."""
+    parts = 1 << _split(customers).astype(np.int64)
+    owner = np.repeat(np.arange(len(words)), parts)
+    part = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
+    places = _place(words[owner], part.astype(np.uint64))
+    order = np.argsort(places)
+    places, owner, total = places[order], owner[order], customers**DISCOUNT
+    for _ in range(MOST_ROUNDS):
+        slices = _Slices(places, total[owner], total[owner])
+        found = gathered.mapInArrow(lambda b, s=slices: _slice_tables(b, s), SLICE).collect()
+        at = np.searchsorted(places, np.array([r["place"] for r in found], np.uint64))
+        before, total = total, np.bincount(owner[at], [r["tables"] for r in found], len(words))
+        if np.all(abs(total - before) <= SETTLED * before):
+            break
+    return _Slices(places, before[owner], total[owner])
+
+
+def _bucket(messages: pd.DataFrame, buckets: int, of_words: bool, slices: _Slices | None = None) -> pd.DataFrame:
+    """Customers and mean tables of all entries of a bucket, sent back to the blocks that asked."""
+    names, counts, priors, sizes, sent = _merged(messages)
     types = int((counts > 0).sum())
+    tables, whole, large = np.zeros(len(names)), np.zeros(len(names)), counts[:0]
     if of_words:
-        prior, served, slices = np.full(len(names), 1 / (buckets * types + 1)), np.zeros(len(names), np.int64), np.array([buckets])
+        prior, served, parts = np.full(len(names), 1 / (buckets * types + 1)), np.zeros(len(names), np.int64), np.array([buckets])
+        large, inner = np.flatnonzero(_split(counts)), np.ones(len(names), bool)
     else:
-        prior = 10.0 ** np.concatenate(columns["priors"])[first].astype(float)
-        places, served = np.unique(names >> np.uint64(32), return_inverse=True)
-        slices = np.ones(len(places))
-        slices[served] = 2.0 ** np.concatenate(columns["sizes"])[first].astype(float)
-    tables = seat(counts, prior, served, slices, np.random.default_rng(int(names[0])))
-    whole = (slices * np.bincount(served, tables, len(slices)))[served]
-    sent = np.split(entry, lengths)
+        prior, inner = 10.0 ** priors.astype(float), sizes == 0
+        served = np.unique(names >> np.uint64(32), return_inverse=True)[1]
+        parts = np.ones(served.max() + 1)
+        if not inner.all():
+            tables[~inner], whole[~inner] = slices.seated(names[~inner], counts[~inner], prior[~inner])
+    tables[inner] = seat(counts[inner], prior[inner], served[inner], parts, np.random.default_rng(int(names[0])))
+    whole[inner] = (parts * np.bincount(served[inner], tables[inner], len(parts)))[served[inner]]
     rows = [
-        (bucket, block, _packed(counts[e]), _packed(np.stack([tables[e], whole[e]]).astype(np.float32)), 0, 0, 0.0)
+        (bucket, block, _packed(counts[e]), _packed(np.stack([tables[e], whole[e]]).astype(np.float32)), 0, 0, 0.0, None)
         for bucket, block, e in zip(messages["bucket"], messages["block"], sent)
     ]
-    rows[0] = (*rows[0][:4], int(counts.sum()), types, float(tables.sum()))
+    rows[0] = (*rows[0][:4], int(counts.sum()), types, float(tables.sum()), np.append(names[large], counts[large].astype(np.uint64)).tobytes())
     return pd.DataFrame(rows, columns=[x.split()[0] for x in REPLY.split(", ")])
 
 
@@ -191,17 +269,18 @@ class _Block:
         before[np.cumsum(self.sizes) - self.sizes] = 0
         pairs, self.pair_of = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
         self.context, self.word = pairs // len(self.words), pairs % len(self.words)
-        split = np.log2(1 + self.counts // SLICE_CUSTOMERS).round()
+        split = _split(self.counts)
         word = self.words[self.word] >> np.uint64(32)
-        part = word & ((1 << split[self.context].astype(np.uint64)) - np.uint64(1))
-        place = (self.words[self.context] + part * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+        part = word & ((np.uint64(1) << split[self.context]) - np.uint64(1))
+        place = _place(self.words[self.context], part)
         self.names, self.split = place << np.uint64(32) | word, split[self.context].astype(np.float16)
         self.owner = ((place * np.uint64(0x9E3779B1) >> np.uint64(8)) % np.uint64(buckets[1])).astype(np.int64)
 
-    def messages(self, block: int) -> Iterator[tuple]:
+    def messages(self, block: int, only_slices: bool = False) -> Iterator[tuple]:
         trained = np.bincount(self.pair_of[np.repeat(~self.held, self.sizes)], minlength=len(self.word))
         prior = np.log10(self.single[self.word]).astype(np.float16)
-        return _send(block, self.owner, self.names, trained, prior, self.split)
+        chosen = self.split > 0 if only_slices else slice(None)
+        return _send(block, *(x[chosen] for x in (self.owner, self.names, trained, prior, self.split)))
 
     def scores(self, replies: list[dict], customers: int, types: int) -> list[np.ndarray]:
         """Per text: tokens, known tokens, base score and score."""
@@ -239,9 +318,9 @@ def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text:
 
     many = 1 + 6 * entries // BUCKET_ENTRIES
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch], only_slices: bool = False) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
-            yield _rows(list(_Block(row, (few, many), *totals).messages(row["block"])), MESSAGE)
+            yield _rows(list(_Block(row, (few, many), *totals).messages(row["block"], only_slices)), MESSAGE)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,7 +330,13 @@ def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text:
                 values = [block.held, *block.scores(row["pair_replies"], *totals[:2])]
                 yield pa.RecordBatch.from_arrays([ids[i].values, *map(pa.array, values)], [key, *SCORES])
 
-    pairs = known.mapInArrow(ask, MESSAGE).groupBy("bucket").applyInPandas(lambda m: _bucket(m, many, False), REPLY)
+    large = [np.frombuffer(r["large"], np.uint64).reshape(2, -1) for r in replies.where(F.length("large") > 0).select("large").collect()]
+    slices = None
+    if large:
+        words, customers = np.concatenate(large, axis=1)
+        asked = known.mapInArrow(lambda b: ask(b, only_slices=True), MESSAGE)
+        slices = _settled(stored(asked.groupBy("bucket").applyInPandas(_gathered, MESSAGE)), words, customers.astype(np.int64))
+    pairs = known.mapInArrow(ask, MESSAGE).groupBy("bucket").applyInPandas(lambda m: _bucket(m, many, False, slices), REPLY)
     result = T.StructType([T.StructField(key, kind), *[T.StructField(n, t) for n, t in SCORES.items()]])
     scored = known.join(gathered(pairs, "pair_replies"), "block").mapInArrow(score, result)
     return scored.withColumn("train_tokens", F.lit(totals[0]).cast("long"))

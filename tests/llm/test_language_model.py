@@ -39,3 +39,13 @@ def test_scores(spark):
     assert all(r.score < 0 for r in found)
     assert score_texts(docs.limit(0), held_out).count() == 0
     assert score_texts(docs, F.lit(True)).where("n_known > 0").count() == 0
+
+
+def test_words_are_backed_off_alike_in_all_slices_of_a_large_restaurant(spark):
+    rng = random.Random(4)
+    after = ["w0"] * 1000 + [f"w{i}" for i in range(1, 2000)]
+    rows = [(1, " ".join(f"the {w}" for w in rng.choices(after, k=20_000))) for _ in range(60)]
+    rows += [(1, f"rare{i}") for i in range(20)] + [(0, f"the rare{i}") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(8)
+    scores = [r.score for r in score_texts(docs, F.col("doc_id") == 0).where("held_out").collect()]
+    assert len(scores) == 20 and max(scores) - min(scores) < 0.001
