@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+#: A similarity of 0.8 is estimated with a standard error of 0.035.
+SAMPLES = 128
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 #: A sample's value, shifted to be positive and in steps of 2**-23, fills 31 bits.

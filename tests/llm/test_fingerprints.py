@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from monthpanel.llm.fingerprints import as_text, likeness, signatures
+from monthpanel.llm.fingerprints import SAMPLES, as_text, likeness, signatures
 
 
 def similarity(a, b):
@@ -18,7 +18,7 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
     words = [f"w{i}" for i in range(30)]
     texts = [" ".join(rng.choices(words, [1 + (i + k) % 9 for i in range(30)], k=60 + 40 * k)) for k in range(8)]
     docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
-    prints = signatures(docs, ["id"], samples=128)
+    prints = signatures(docs, ["id"])
     other = prints.select(F.col("id").alias("other"), F.col("signature").alias("second"))
     pairs = prints.crossJoin(other).where("id < other").select("id", "other", likeness("signature", "second").alias("near")).collect()
     errors = [r.near - similarity(texts[r.id], texts[r.other]) for r in pairs]
@@ -31,7 +31,7 @@ def test_odd_texts(spark):
     docs = spark.createDataFrame([(i, i % 2, t) for i, t in enumerate(texts)], "signature int, term int, text string")
     docs = docs.withColumnsRenamed({"signature": "id"})
     prints = {r.id: r.print for r in signatures(docs.select("id", "text"), ["id"]).select("id", as_text("signature").alias("print")).collect()}
-    assert len(prints) == len(texts) and {len(p) for p in prints.values()} == {128}
+    assert len(prints) == len(texts) and {len(p) for p in prints.values()} == {8 * SAMPLES}
     assert prints[0] == prints[1] and prints[2] == prints[3] == prints[4]
     assert len(set(prints.values())) == 4
     assert signatures(docs.limit(0), ["id"]).count() == 0
