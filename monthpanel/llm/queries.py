@@ -7,10 +7,24 @@ result to compact columns: counts and digests instead of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthpanel.llm import decontamination, language_id, language_model, mixing, pii, repeated_passages, simhash, url_filter
+from monthpanel.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    mixing,
+    packing,
+    periodic_runs,
+    pii,
+    repeated_passages,
+    simhash,
+    source_divergence,
+    url_filter,
+)
 from monthpanel.sources.tables import read_table
 
 
@@ -91,3 +105,38 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(places(F.col("pii.base")), 256).alias("base_sha256"),
         places(F.concat("pii.base", "pii.added")).alias("spans"),
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document its number of runs, the run with the most repeats, and digests of all runs and of the rest."""
+    found = periodic_runs.with_runs(docs.select("doc_id", "text"), "runs", "collapsed")
+    # length to period, compared without division; runs come by start, then period, so the first of equals stays
+    more = lambda a, b: (a["length"] * b["period"]) > (b["length"] * a["period"])
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(more(b, a), b).otherwise(a))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("best", best)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 4096 tokens.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack(read_table(spark, root, "documents").select("doc_id", "text"), path)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the words that set each source apart."""
+    return source_divergence.source_divergence(read_table(spark, root, "documents"))
