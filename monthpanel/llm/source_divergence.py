@@ -27,7 +27,6 @@ from monthpanel.session import stored
 
 MIN_DOCS = 10
 TOP_TERMS = 10
-UNIT = 1_000_000_000
 #: Bytes that belong to no term become blanks, and A-Z become a-z.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 #: Distinct terms of one group that a task counts before it passes them on.
@@ -66,8 +65,14 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 
 def _share(n: Column, total: Column) -> Column:
-    """A term's share of ``total`` in billionths, with two uses added to it, rounded down, plus one."""
-    return F.call_function("div", (n + 2).cast("decimal(20,0)") * UNIT, total) + 1
+    """A term's share of ``total`` in billionths, with two uses added to it, rounded down, plus one.
+
+    Three digits are worked out at a time, so that no product outgrows a long.
+    """
+    div = lambda x: F.call_function("div", x * 1000, total)
+    first = n + 2
+    second = first * 1000 % total
+    return div(first) * 1_000_000 + div(second) * 1000 + div(second * 1000 % total) + 1
 
 
 def _difference(p, q):
@@ -175,14 +180,15 @@ def source_divergence(
     docs = docs.select(known(lang, "lang"), known(source, "source"), known(text, "text"))
     rows = stored(_term_rows(docs, min_docs))
     languages = stored(_languages(docs, rows))
-    place = lambda r: F.array_position("sources.source", r["source"]).cast("int")
-    facts = lambda r: F.element_at("sources", place(r))
-    path = F.transform("row", lambda r: F.struct((place(r) - 1).alias("source"), _share(r["n"], facts(r)["total"]).alias("share"), facts(r)["none"].alias("none")))
-    shares = rows.join(languages, "lang").select("lang", "term", "sources.source", path.alias("path"), _share(F.col("n"), F.col("total")).alias("q"))
-
-    terms = shares.select("lang", "source", F.explode("path").alias("p"), F.col("term").alias("item"), "q").where("p.share > q")
-    terms = terms.select("lang", F.get("source", "p.source").alias("source"), "item", _difference(F.col("p.share"), F.col("q")).alias("value"))
-    pairs = _pair_sums(shares, languages).join(languages.select("lang", "sources.source"), "lang")
+    placed = F.transform("row", lambda r: F.struct(r["n"], F.array_position("sources.source", r["source"]).cast("int").alias("place")))
+    of = lambda r: F.element_at("sources", r["place"])
+    path = F.transform(placed, lambda r: F.struct((r["place"] - 1).alias("source"), _share(r["n"], of(r)["total"]).alias("share"), of(r)["none"].alias("none")))
+    shares = rows.join(languages, "lang").select("lang", "term", path.alias("path"), _share(F.col("n"), F.col("total")).alias("q"))
+    shares, names = stored(shares), languages.select("lang", "sources.source")
+
+    terms = shares.select("lang", F.explode("path").alias("p"), F.col("term").alias("item"), "q").where("p.share > q")
+    terms = terms.join(names, "lang").select("lang", F.get("source", "p.source").alias("source"), "item", _difference(F.col("p.share"), F.col("q")).alias("value"))
+    pairs = _pair_sums(shares, languages).join(names, "lang")
     pairs = pairs.select("lang", "source", "value", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
     pairs = pairs.select("lang", F.get("source", "p.a").alias("source"), F.get("source", "p.b").alias("item"), "value")
 
