@@ -11,8 +11,10 @@ numbers the pieces of each length and looks up where each number goes.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,8 +32,10 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 #: Distinct words whose tokens a task remembers; once there are more, it starts anew.
 KNOWN_WORDS = 500_000
+#: New words that are tokenized at once.
+BATCH_WORDS = 5_000
 #: Text that a task turns into tokens at once.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: What a plan says of one length: pieces from number ``first`` on go ``each`` to a sequence, from ``sequence`` on, at ``offset``.
 PLACES = np.dtype([(n, np.int64) for n in ("length", "first", "each", "sequence", "offset")])
 
@@ -53,11 +57,19 @@ class WordTokens:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = list(words.difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(new, found))
+        for part in (new[i : i + BATCH_WORDS] for i in range(0, len(new), BATCH_WORDS)):
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(part, found))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """Kept by a Python worker for all its tasks, each of which has a core to itself."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokens(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", size: int = SEQUENCE_TOKENS, end: int = END_TOKEN) -> DataFrame:
     """The other columns of ``docs`` with (piece, start, length, ids) for each piece of each text.
 
@@ -69,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", size: int
     others = [f for f in docs.schema.fields if f.name != text]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer)
+        tokens = word_tokens(tokenizer)
         for part, texts in text_blocks(batches, text, BLOCK_BYTES):
             rows, pieces = [], []
             for row, ids in enumerate(tokens(texts)):
