@@ -10,7 +10,7 @@ and return what they read back.
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,11 @@ from monthpanel.operators import (
     anomaly,
     approx,
     audit,
+    credit,
     history,
     identity,
+    lineage,
+    note_kinds as kinds,
     profiles,
     quality,
     reconcile,
@@ -303,6 +306,31 @@ def gold_contract_check(spark: SparkSession, root: str) -> DataFrame:
     return audit.contract_check(gold_window(spark, root))
 
 
+FIRST_CUTOFF = datetime(2026, 1, 15, tzinfo=timezone.utc)
+
+
+def gold_revisions(spark: SparkSession, root: str, since: datetime = FIRST_CUTOFF, until: datetime | None = None) -> DataFrame:
+    """What files that landed after ``since`` added to gold or changed in it.
+
+    Only the months that those files touch are built, once without them and once with them.
+    """
+    landed, lines = _landed(spark, root), _lines(spark, root)
+    months = lineage.months_of(lineage.lines_landed(landed, lines, until, since))
+    of_months = {name: df.where(F.col("posicao").isin(months)) for name, df in lines.items()}
+    versions = [lineage.lines_landed(landed, of_months, by) for by in (since, until)]
+    before, after = (person_month_panel(*[v[d.name] for d in (PAYROLL, REGISTRY, LEAVE, NOTES)]) for v in versions)
+    return lineage.gold_revisions(before, after)
+
+
+def gold_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """The landed files and raw texts behind every value of window gold."""
+    lines = _lines(spark, root)
+    months = window_for(lines[PAYROLL.name])
+    cut = {name: cut_months(df, *months) for name, df in lines.items()}
+    panel = person_month_panel(*[cut[d.name] for d in (PAYROLL, REGISTRY, LEAVE, NOTES)])
+    return lineage.gold_lineage(panel, cut, _landed(spark, root))
+
+
 # --- history ---------------------------------------------------------------------------
 
 
@@ -386,6 +414,45 @@ def pay_percentiles_by_occupation(spark: SparkSession, root: str) -> DataFrame:
     return analytics.pay_percentiles_by_occupation(_panel(spark, root))
 
 
+def note_kinds(spark: SparkSession, root: str) -> DataFrame:
+    return kinds.note_kinds(read_domain(spark, root, NOTES))
+
+
+def note_pay_effect(spark: SparkSession, root: str) -> DataFrame:
+    return kinds.note_pay_effect(read_domain(spark, root, NOTES), _portal_history(spark, root))
+
+
+# --- credit models -------------------------------------------------------------------------
+
+
+def _portal_history(spark: SparkSession, root: str) -> DataFrame:
+    """The person-month table by portal number over every payroll month."""
+    p, r, lv, n = _domains(spark, root)
+    return person_month_panel(p, r, lv, n, None, key="id_servidor_portal", key_of=portal_key)
+
+
+def _payroll_span(spark: SparkSession, root: str) -> tuple[str, str] | None:
+    first, last = read_domain(spark, root, PAYROLL).agg(F.min("posicao"), F.max("posicao")).first()
+    return (first, last) if first else None
+
+
+def credit_training_set(spark: SparkSession, root: str) -> DataFrame:
+    return credit.credit_training_set(_portal_history(spark, root), _payroll_span(spark, root))
+
+
+def gross_pay_forecast(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    return credit.gross_pay_forecast(read_domain(spark, root, PAYROLL), month)
+
+
+def population_stability(spark: SparkSession, root: str, baseline: str = "2025-09") -> DataFrame:
+    return credit.population_stability(_panel(spark, root, window=False), baseline)
+
+
+def payroll_survival(spark: SparkSession, root: str) -> DataFrame:
+    span = _payroll_span(spark, root)
+    return credit.payroll_survival(_portal_history(spark, root), span and span[1])
+
+
 # --- estimates and samples ------------------------------------------------------------
 
 
@@ -493,8 +560,6 @@ def incremental_load(spark: SparkSession, root: str, cutoffs: list[datetime] | N
 
 def default_cutoffs() -> list[datetime]:
     """The 15th of each month from 2025-07 to 2026-03, 00:00 UTC."""
-    from datetime import timezone
-
     months = month_range_text("2025-07", "2026-03")
     return [datetime(int(m[:4]), int(m[5:]), 15, tzinfo=timezone.utc) for m in months]
 
@@ -527,12 +592,22 @@ def end_to_end_refresh(spark: SparkSession, root: str, prefix: str = SOURCE_PREF
     return read_gold(spark, store.gold)
 
 
+def _namespace(store: refresh.Store) -> str:
+    """The catalog namespace of a store's tables."""
+    return "layers_" + os.path.basename(os.path.dirname(store.root)).replace("-", "_").replace(".", "_")
+
+
 def layer_catalog(spark: SparkSession, root: str, prefix: str = SOURCE_PREFIX) -> DataFrame:
     """Register the layers of a full build in a namespace and list them."""
     end_to_end_refresh(spark, root, prefix)
     store = _store(spark, root, "refresh", prefix)
-    tag = os.path.basename(os.path.dirname(store.root)).replace("-", "_").replace(".", "_")
-    return refresh.register_catalog(spark, store, f"layers_{tag}")
+    return refresh.register_catalog(spark, store, _namespace(store))
+
+
+def layer_row_counts(spark: SparkSession, root: str, prefix: str = SOURCE_PREFIX) -> DataFrame:
+    """Rows per month of every stored layer table, each opened by its catalog name."""
+    tables = layer_catalog(spark, root, prefix)
+    return refresh.catalog_row_counts(spark, tables, _namespace(_store(spark, root, "refresh", prefix)))
 
 
 # --- month-by-month merges -------------------------------------------------------------

@@ -179,3 +179,4 @@ GOLD_HISTORY_PANEL_SQL = _panel_sql(
 )
 # The window panel keyed by portal person number.
 GOLD_BY_PORTAL_ID_SQL = _panel_sql(True, "id_servidor_portal", _PORTAL, _PORTAL, _PORTAL)
+GOLD_PORTAL_HISTORY_SQL = _panel_sql(False, "id_servidor_portal", _PORTAL, _PORTAL, _PORTAL)

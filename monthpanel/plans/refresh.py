@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from monthpanel.operators.audit import assert_publishable
 from monthpanel.operators.consolidate import decorate_gold, person_month_panel, run_timestamp
+from monthpanel.operators.sqlparts import REGISTRY_ID_SQL, WINDOW_BOUNDS_SQL, cpf_norm_sql
 from monthpanel.operators.standardize import (
     payroll_survivors,
     registry_survivors,
@@ -476,7 +477,8 @@ def register_catalog(spark: SparkSession, store: Store, namespace: str) -> DataF
                 f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({columns}) USING parquet "
                 f"OPTIONS (mergeSchema 'true') PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'"
             )
-            spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
+            # partitions that a rebuild no longer has leave the catalog too
+            spark.sql(f"MSCK REPAIR TABLE `{namespace}`.`{name}` SYNC PARTITIONS")
     tables = spark.sql(f"SHOW TABLES IN `{namespace}`").where(~F.col("isTemporary"))
     pat = rf"^(bronze|silver|gold)_{store.prefix}_(.+)$"
     return tables.select(
@@ -486,6 +488,18 @@ def register_catalog(spark: SparkSession, store: Store, namespace: str) -> DataF
     ).where(F.col("layer") != "")
 
 
+def catalog_row_counts(spark: SparkSession, tables: DataFrame, namespace: str) -> DataFrame:
+    """Rows per month of the tables that :func:`register_catalog` lists, read by name."""
+    counts = None
+    for t in tables.collect():
+        name = f"`{namespace}`.`{t.table_name}`"
+        spark.catalog.refreshTable(name)
+        rows = spark.table(name).groupBy(MONTH).agg(F.count("*").alias("rows"))
+        part = rows.select(F.lit(t.layer).alias("layer"), F.lit(t.domain).alias("domain"), MONTH, "rows")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
 # --- expected results as SQL (DuckDB) ---------------------------------------------------
 
 _DOMAIN_LINES_SQL = """
@@ -522,6 +536,20 @@ SELECT * FROM (VALUES
   ('silver', 'afastamento', 'silver_siape_afastamento'), ('silver', 'observacoes', 'silver_siape_observacoes'),
   ('gold', 'servidor_mensal', 'gold_siape_servidor_mensal')) t(layer, domain, table_name)"""
 
+_CPF, _REGISTRY_CPF = cpf_norm_sql("cpf"), cpf_norm_sql(REGISTRY_ID_SQL)
+
+LAYER_ROW_COUNTS_SQL = f"""
+WITH lines AS (
+  SELECT 'remuneracao' AS domain, posicao, {_CPF} AS k, file_id FROM payroll_lines
+  UNION ALL SELECT 'cadastro', posicao, {_REGISTRY_CPF}, file_id FROM registry_lines
+  UNION ALL SELECT 'afastamento', posicao, NULL, file_id FROM leave_lines
+  UNION ALL SELECT 'observacoes', posicao, NULL, file_id FROM note_lines),
+kept AS (SELECT lines.* FROM lines JOIN ({DOMAIN_FILES_SQL}) f USING (file_id)),
+pay AS (SELECT posicao, count(DISTINCT coalesce(k, '-')) AS rows FROM kept WHERE domain = 'remuneracao' GROUP BY 1)
+SELECT 'bronze' AS layer, domain, posicao, count(*) AS rows FROM kept GROUP BY ALL
+UNION ALL SELECT 'silver', domain, posicao, CASE WHEN domain IN ('remuneracao', 'cadastro') THEN count(DISTINCT coalesce(k, '-')) ELSE count(*) END FROM kept GROUP BY domain, posicao
+UNION ALL SELECT 'gold', 'servidor_mensal', posicao, rows FROM pay, ({WINDOW_BOUNDS_SQL}) WHERE posicao BETWEEN lo AND hi"""
+
 MONTH_SLICE_SQL = f"""
 SELECT p.posicao, f.file_path AS source_file, p.cpf, p.nome, p.remuneracao_basica_bruta_r,
        p.remuneracao_apos_deducoes_obrigatorias_r, p.irrf_r, p.demais_deducoes_r,
