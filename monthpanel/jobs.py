@@ -25,6 +25,7 @@ from monthpanel.operators import (
     history,
     identity,
     lineage,
+    linkage,
     note_kinds as kinds,
     profiles,
     quality,
@@ -49,7 +50,8 @@ from monthpanel.operators.window import (
 )
 from monthpanel.plans import merge, refresh
 from monthpanel.streaming import ingest as streaming
-from monthpanel.plans.layers import read_months, replace_table, table_exists
+from monthpanel.plans.layers import read_months, replace_table
+from monthpanel.plans.versions import GoldVersions, files_of
 from monthpanel.session import lake_for
 from monthpanel.sources import headers, manifest
 from monthpanel.sources.tables import read_domain, read_table
@@ -140,35 +142,67 @@ def gold_by_portal_id(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def default_publications() -> list[datetime]:
+    """The 15th of each month from 2025-12 to 2026-03, 00:00 UTC."""
+    return _fifteenths("2025-12", "2026-03")
+
+
+def gold_versions(spark: SparkSession, root: str, cutoffs: list[datetime] | None = None) -> DataFrame:
+    """Gold published for each cutoff from the files landed by then; what all versions hold.
+
+    A run for an earlier time than the current version's changes nothing, so the
+    whole series can be repeated.
+    """
+    store = lake_for(spark, root, "gold_versions")
+    versions = GoldVersions(spark, store)
+    landed, lines = _landed(spark, root), _lines(spark, root)
+    for cutoff in sorted(cutoffs or default_publications()):
+        current = versions.all()[-1:]
+        if current and current[0].published_for.astimezone() > cutoff:
+            continue
+        known = [lineage.lines_landed(landed, lines, cutoff)[d.name] for d in (PAYROLL, REGISTRY, LEAVE, NOTES)]
+        if known[0].isEmpty():
+            continue
+        if versions.publish(gold_frame(*known, window_for(known[0])), cutoff):
+            versions.register(f"versions_{_tag(store)}")
+    return versions.report()
+
+
+def stored_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Window gold as stored for these inputs; built and stored first if there is none or the inputs have changed."""
+    versions = GoldVersions(spark, lake_for(spark, root, "gold_current"))
+    inputs = files_of(list(_domains(spark, root)))
+    current = versions.all()[-1:]
+    if not current or current[0].inputs != inputs:
+        versions.publish(gold_window(spark, root), inputs=inputs)
+    return versions.read(versions.all()[-1])
+
+
 # --- reports over gold -------------------------------------------------------------
 
 
 def gold_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.gold_summary(gold_window(spark, root))
+    return quality.gold_summary(stored_gold(spark, root))
 
 
 def distinct_persons_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return quality.distinct_persons_by_month(gold_window(spark, root))
+    return quality.distinct_persons_by_month(stored_gold(spark, root))
 
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.null_counts(gold_window(spark, root))
+    return quality.null_counts(stored_gold(spark, root))
 
 
 def occupation_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.occupation_counts(gold_window(spark, root))
+    return quality.occupation_counts(stored_gold(spark, root))
 
 
 def top_occupations(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
-    return quality.top_occupations(gold_window(spark, root), k)
+    return quality.top_occupations(stored_gold(spark, root), k)
 
 
 def gold_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """A few rows of stored gold (built first when this input has none)."""
-    path = gold_table_path(lake_for(spark, root, "gold"))
-    if not table_exists(spark, path):
-        gold_person_month(spark, root)
-    return quality.preview(read_gold(spark, path), n)
+    return quality.preview(stored_gold(spark, root), n)
 
 
 # --- files and headers ----------------------------------------------------------------
@@ -394,6 +428,14 @@ def paid_without_registry(spark: SparkSession, root: str) -> DataFrame:
     return analytics.paid_without_registry(read_domain(spark, root, PAYROLL), read_domain(spark, root, REGISTRY))
 
 
+def registry_links(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.registry_links(read_domain(spark, root, PAYROLL), read_domain(spark, root, REGISTRY))
+
+
+def leave_spells(spark: SparkSession, root: str) -> DataFrame:
+    return history.leave_spells(read_domain(spark, root, LEAVE))
+
+
 def leave_by_reason(spark: SparkSession, root: str) -> DataFrame:
     return analytics.leave_by_reason(read_domain(spark, root, LEAVE))
 
@@ -560,7 +602,11 @@ def incremental_load(spark: SparkSession, root: str, cutoffs: list[datetime] | N
 
 def default_cutoffs() -> list[datetime]:
     """The 15th of each month from 2025-07 to 2026-03, 00:00 UTC."""
-    months = month_range_text("2025-07", "2026-03")
+    return _fifteenths("2025-07", "2026-03")
+
+
+def _fifteenths(first: str, last: str) -> list[datetime]:
+    months = month_range_text(first, last)
     return [datetime(int(m[:4]), int(m[5:]), 15, tzinfo=timezone.utc) for m in months]
 
 
@@ -594,7 +640,12 @@ def end_to_end_refresh(spark: SparkSession, root: str, prefix: str = SOURCE_PREF
 
 def _namespace(store: refresh.Store) -> str:
     """The catalog namespace of a store's tables."""
-    return "layers_" + os.path.basename(os.path.dirname(store.root)).replace("-", "_").replace(".", "_")
+    return f"layers_{_tag(store.root)}"
+
+
+def _tag(folder: str) -> str:
+    """A store's input folder as part of a name in the catalog."""
+    return os.path.basename(os.path.dirname(folder)).replace("-", "_").replace(".", "_")
 
 
 def layer_catalog(spark: SparkSession, root: str, prefix: str = SOURCE_PREFIX) -> DataFrame:

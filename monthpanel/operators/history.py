@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from monthpanel.functions.ids import strip_blanks
 from monthpanel.functions.periods import month_index, month_start
 from monthpanel.functions.text import strip_marks
 from monthpanel.operators.sqlparts import (
@@ -259,6 +260,33 @@ def leave_days(leave: DataFrame) -> DataFrame:
     )
 
 
+def leave_spells(leave: DataFrame) -> DataFrame:
+    """Each person's unbroken absences, however many lines and months report them.
+
+    A line covers its start to its end, or to the end of its month while it is
+    open; lines that overlap or follow each other day by day share a spell.
+    Equal lines are added up first, so what is sorted per person are distinct
+    dates and months.
+    """
+    person, start = strip_blanks(F.col("id_servidor_portal")), parse_br_date("data_inicio_afastamento")
+    end = F.coalesce(parse_br_date("data_fim_afastamento"), F.last_day(month_start(MONTH)))
+    dated = leave.select(person.alias("id_servidor_portal"), start.alias("start"), end.alias("end"), MONTH)
+    dated = dated.where("id_servidor_portal is not null and end >= start")
+    dated = dated.groupBy("id_servidor_portal", "start", "end", MONTH).agg(F.count("*").alias("lines"))
+    in_order = Window.partitionBy("id_servidor_portal").orderBy("start", "end", MONTH)
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(covered >= F.date_sub("start", 1), 0).otherwise(1)
+    spells = dated.withColumn("begins", begins).withColumn("spell", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    spells = spells.groupBy("id_servidor_portal", "spell").agg(
+        F.min("start").alias("start_date"),
+        F.max("end").alias("end_date"),
+        F.sum("lines").alias("lines"),
+        F.countDistinct(MONTH).alias("months_reported"),
+    )
+    days = (F.date_diff("end_date", "start_date") + 1).alias("days")
+    return spells.select("id_servidor_portal", "start_date", "end_date", days, "lines", "months_reported")
+
+
 def leave_overlap_conflicts(leave: DataFrame) -> DataFrame:
     """Leave reasons of a person-month whose days overlap another reason's days.
 
@@ -408,3 +436,15 @@ SELECT o.cpf_norm, o.posicao, o.reason, n.lines,
        CAST(o.reason_days AS INTEGER) AS reason_days, CAST(o.overlap_days AS INTEGER) AS overlap_days
 FROM o JOIN n ON n.cpf_norm = o.cpf_norm AND n.posicao = o.posicao AND n.reason IS NOT DISTINCT FROM o.reason
 WHERE o.overlap_days > 0"""
+
+LEAVE_SPELLS_SQL = f"""
+WITH d AS (
+  SELECT trim(id_servidor_portal) AS p, posicao, {_BR_DATE.format(c="data_inicio_afastamento")} AS s,
+         coalesce({_BR_DATE.format(c="data_fim_afastamento")}, last_day(strptime(posicao || '-01', '%Y-%m-%d')::DATE)) AS e
+  FROM leave_lines WHERE trim(id_servidor_portal) <> ''),
+b AS (SELECT *, coalesce(s > max(e) OVER (PARTITION BY p ORDER BY s, e, posicao ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1, true) AS new
+      FROM d WHERE e >= s),
+g AS (SELECT *, count(*) FILTER (new) OVER (PARTITION BY p ORDER BY s, e, posicao, new DESC ROWS UNBOUNDED PRECEDING) AS spell FROM b)
+SELECT p AS id_servidor_portal, min(s) AS start_date, max(e) AS end_date, CAST(max(e) - min(s) + 1 AS INTEGER) AS days,
+       count(*) AS lines, count(DISTINCT posicao) AS months_reported
+FROM g GROUP BY p, spell"""
