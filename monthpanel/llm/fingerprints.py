@@ -5,54 +5,103 @@ sample each word draws two gamma variates and a shift, all fixed by the word
 alone, and the word with the smallest resulting value is the sample (Ioffe
 2010). Two texts have the same sample with a probability equal to their
 generalised Jaccard similarity: the sum of the smaller weights over the sum of
-the larger ones.
+the larger ones. Texts share most of their words, so tasks draw once for each
+distinct word and weight of a block of texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from monthpanel.llm.common import text_blocks, with_column
 
 #: A similarity of 0.8 is estimated with a standard error of 0.035.
 SAMPLES = 128
-WHITE_SPACE = " \t\n\x0b\f\r"
-
+#: Text whose words draw together, and pairs of a text and a word that are compared at once.
+BLOCK_BYTES, TOGETHER = 2 << 20, 1 << 15
 #: A sample's value, shifted to be positive and in steps of 2**-23, fills 31 bits.
-SHIFT, STEPS, LOW_32 = 128.0, 1 << 23, (1 << 32) - 1
-
-
-def _uniform(bits: Column) -> Column:
-    """32 bits as a number between 0 and 1, both excluded."""
-    return (bits + F.lit(0.5)) / F.lit(float(1 << 32))
-
-
-def _draw(term: str, log_weight: str, sample: int) -> Column:
-    """A term's value for one sample, with 32 bits that name the term and its weight step."""
-    one, two, three = (F.xxhash64(F.col(term), F.lit(3 * sample + i)) for i in range(3))
-    high, low = (lambda h: _uniform(F.shiftrightunsigned(h, 32))), (lambda h: _uniform(h.bitwiseAND(F.lit(LOW_32))))
-    rate, start = -F.ln(high(one) * low(one)), -F.ln(high(two) * low(two))
-    shift = low(three)
-    step = F.floor(F.col(log_weight) / rate + shift)
-    value = F.ln(start) - rate * (step - shift + 1)
-    name = F.xxhash64(F.col(term), step).bitwiseAND(F.lit(LOW_32))
-    return F.shiftleft(((value + SHIFT) * STEPS).cast("long"), 32).bitwiseOR(name)
-
-
-def signatures(docs: DataFrame, by: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """(\\*by, signature) for every distinct ``by``: an array with one integer per sample.
-
-    Words are split at ASCII white space, without regard to case. Rows that share
-    ``by`` count as one text; equal texts have equal signatures. A null, empty or
-    blank text is a text of one empty word, like only to its own kind. Null keys
-    are keys like any other; no rows give none. If ``docs`` is already partitioned
-    by some of ``by``, nothing is shuffled.
+SHIFT, STEPS = 128.0, float(1 << 23)
+LOW_32 = np.uint64((1 << 32) - 1)
+#: Terms that draw at once, few enough for a core's own memory.
+DRAWN = 128
+
+
+def _mixed(x: np.ndarray, factor: int) -> np.ndarray:
+    return (x ^ (x >> np.uint64(31))) * np.uint64(factor)
+
+
+def _uniform(bits: np.ndarray) -> np.ndarray:
+    """The last 32 bits as a number between 0 and 1, both excluded."""
+    return ((bits & LOW_32).astype(np.float64) + 0.5) * (1 / (1 << 32))
+
+
+def _draws(terms: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
+    """Each weighted term's value per sample, with 32 bits that name the term and its weight step."""
+    out, log_weight = np.empty((len(terms), samples), np.int64), np.log(weights)
+    seeds = np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for at in range(0, len(terms), DRAWN):
+        term = terms[at : at + DRAWN, None]
+        one = _mixed(_mixed(term + seeds, 0xBF58476D1CE4E5B9), 0x94D049BB133111EB)
+        two = _mixed(one, 0xD6E8FEB86659FD93)
+        rate = -np.log(_uniform(one >> np.uint64(32)) * _uniform(one))
+        start = -np.log(_uniform(two >> np.uint64(32)) * _uniform(two))
+        shift = _uniform(_mixed(two, 0xA0761D6478BD642F) >> np.uint64(32))
+        step = np.floor(log_weight[at : at + DRAWN, None] / rate + shift)
+        value = np.log(start) - rate * (step - shift + 1)
+        name = (term >> np.uint64(32)) + step.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B1)
+        out[at : at + DRAWN] = ((value + SHIFT) * STEPS).astype(np.int64) << 32 | (name & LOW_32).view(np.int64)
+    return out
+
+
+def sample_texts(texts: list[bytes], samples: int = SAMPLES) -> np.ndarray:
+    """A row of ``samples`` 32-bit names for each text."""
+    split = [t.lower().split() or [b""] for t in texts]
+    known = {word: code for code, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
+    codes = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64)
+    owner = np.repeat(np.arange(len(split)), [len(x) for x in split])
+    entries, counts = np.unique(owner * len(known) + codes, return_counts=True)
+    owner, word = np.divmod(entries, len(known))
+    pairs, pair = np.unique(counts * len(known) + word, return_inverse=True)
+    drawn = _draws(hashes[pairs % len(known)], pairs // len(known), samples)
+    least = np.full((len(split), samples), np.iinfo(np.int64).max)
+    for at in range(0, len(pair), TOGETHER):
+        mine = owner[at : at + TOGETHER]
+        first = np.flatnonzero(np.diff(mine, prepend=-1))
+        found = np.minimum.reduceat(drawn[pair[at : at + TOGETHER]], first)
+        least[mine[first]] = np.minimum(least[mine[first]], found)
+    return least & ((1 << 32) - 1)
+
+
+def with_signatures(docs: DataFrame, results: dict[str, str], samples: int = SAMPLES) -> DataFrame:
+    """``docs`` with a signature, an array with one integer per sample, for each text column.
+
+    ``results`` maps the names of new columns to those of texts. Words are split
+    at ASCII white space, A-Z lower-cased. Equal texts have equal signatures. A
+    null, empty or blank text is a text of one empty word, like only to its own
+    kind. All rows and other columns stay.
     """
-    trimmed = F.btrim(F.coalesce(F.lower(text), F.lit("")), F.lit(WHITE_SPACE))
-    words = F.explode(F.split(trimmed, r"[\x20\x09-\x0D]+"))
-    terms = docs.select(*by, words.alias("word")).select(*by, F.xxhash64("word").alias("term"))
-    weighted = terms.groupBy(*by, "term").agg(F.ln(F.count("*")).alias("log_weight"))
-    drawn = weighted.groupBy(*by).agg(*[F.min(_draw("term", "log_weight", i)).alias(f"s{i}") for i in range(samples)])
-    return drawn.select(*by, F.array(*[F.col(f"s{i}").bitwiseAND(F.lit(LOW_32)) for i in range(samples)]).alias("signature"))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, *others = results.values()
+        for part, texts in text_blocks(batches, first, BLOCK_BYTES):
+            for column in others:
+                texts += [t or b"" for t in part.column(column).cast(pa.binary()).to_pylist()]
+            values = sample_texts(texts, samples).reshape(len(results), -1)
+            offsets = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * samples)
+            for name, mine in zip(results, values):
+                part = with_column(part, name, pa.ListArray.from_arrays(offsets, pa.array(mine)))
+            yield part
+
+    return docs.mapInArrow(add, T.StructType([*docs.schema.fields, *[T.StructField(n, T.ArrayType(T.LongType())) for n in results]]))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:

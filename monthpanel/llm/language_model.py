@@ -105,6 +105,13 @@ def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
 BLOCK = "block long, texts long, held_out binary, sizes binary, tokens binary, words binary, trained binary, entries long"
 
 
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, because a row holds a whole block."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per block of texts: tokens as places in the block's distinct words."""
     block = TaskContext.get().partitionId() << 32
@@ -146,7 +153,7 @@ def _send(block: int, owner: np.ndarray, *columns: np.ndarray) -> Iterator[tuple
 
 
 def _send_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for row in (r for b in batches for r in b.to_pylist()):
+    for row in _each(batches):
         words, trained = _unpacked(row["words"], np.uint64), _unpacked(row["trained"], np.int64)
         one = np.ones(len(words), np.float16)
         yield _rows(list(_send(row["block"], _word_owner(words, buckets), words, trained, one, one)), MESSAGE)
@@ -198,7 +205,7 @@ def _gathered(messages: pd.DataFrame) -> pd.DataFrame:
 
 def _slice_tables(batches: Iterator[pa.RecordBatch], slices: _Slices) -> Iterator[pa.RecordBatch]:
     """The tables of every slice in the gathered messages."""
-    for row in (r for b in batches for r in b.to_pylist()):
+    for row in _each(batches):
         names, counts, prior = (_unpacked(row[x], k) for x, k in (("names", np.uint64), ("counts", np.int64), ("priors", np.float16)))
         tables, _ = slices.seated(names, counts, 10.0 ** prior.astype(float))
         places, served = np.unique(names >> np.uint64(32), return_inverse=True)
@@ -319,15 +326,15 @@ def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text:
     many = 1 + 6 * entries // BUCKET_ENTRIES
 
     def ask(batches: Iterator[pa.RecordBatch], only_slices: bool = False) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in _each(batches):
             yield _rows(list(_Block(row, (few, many), *totals).messages(row["block"], only_slices)), MESSAGE)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
-            for i, row in enumerate(batch.drop_columns(["ids"]).to_pylist()):
+            for i, row in enumerate(_each([batch.drop_columns(["ids"])])):
                 block = _Block(row, (few, many), *totals)
-                values = [block.held, *block.scores(row["pair_replies"], *totals[:2])]
+                values = [block.held, *block.scores(row.pop("pair_replies"), *totals[:2])]
                 yield pa.RecordBatch.from_arrays([ids[i].values, *map(pa.array, values)], [key, *SCORES])
 
     large = [np.frombuffer(r["large"], np.uint64).reshape(2, -1) for r in replies.where(F.length("large") > 0).select("large").collect()]

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from monthpanel.llm.fingerprints import SAMPLES, as_text, likeness, signatures
+from monthpanel.llm.fingerprints import SAMPLES, as_text, likeness, with_signatures
 
 
 def similarity(a, b):
@@ -14,24 +14,24 @@ def similarity(a, b):
 
 
 def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
+    """Each pair has words of its own, so that the errors of all pairs are independent."""
     rng = random.Random(3)
-    words = [f"w{i}" for i in range(30)]
-    texts = [" ".join(rng.choices(words, [1 + (i + k) % 9 for i in range(30)], k=60 + 40 * k)) for k in range(8)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
-    prints = signatures(docs, ["id"])
-    other = prints.select(F.col("id").alias("other"), F.col("signature").alias("second"))
-    pairs = prints.crossJoin(other).where("id < other").select("id", "other", likeness("signature", "second").alias("near")).collect()
-    errors = [r.near - similarity(texts[r.id], texts[r.other]) for r in pairs]
-    assert abs(sum(errors) / len(errors)) < 0.03
+    pairs = []
+    for k in range(80):
+        words = [f"{k}w{i}" for i in range(30)]
+        pairs.append([" ".join(rng.choices(words, [1 + (i + j * k) % 9 for i in range(30)], k=60 + 40 * j)) for j in range(2)])
+    docs = spark.createDataFrame(pairs, "text string, other string")
+    rows = with_signatures(docs, {"one": "text", "two": "other"}).withColumn("near", likeness("one", "two")).collect()
+    errors = [r.near - similarity(r.text, r.other) for r in rows]
+    assert len(errors) == 80 and abs(sum(errors) / len(errors)) < 0.015
     assert max(map(abs, errors)) < 0.17
 
 
 def test_odd_texts(spark):
     texts = ["a b", "A\tb ", None, "", " \n", "é " * 100_000, "é"]
-    docs = spark.createDataFrame([(i, i % 2, t) for i, t in enumerate(texts)], "signature int, term int, text string")
-    docs = docs.withColumnsRenamed({"signature": "id"})
-    prints = {r.id: r.print for r in signatures(docs.select("id", "text"), ["id"]).select("id", as_text("signature").alias("print")).collect()}
+    docs = spark.createDataFrame([(i, i % 2, t) for i, t in enumerate(texts)], "id int, term int, text string")
+    prints = {r.id: r.print for r in with_signatures(docs, {"found": "text"}).select("id", as_text("found").alias("print")).collect()}
     assert len(prints) == len(texts) and {len(p) for p in prints.values()} == {8 * SAMPLES}
     assert prints[0] == prints[1] and prints[2] == prints[3] == prints[4]
     assert len(set(prints.values())) == 4
-    assert signatures(docs.limit(0), ["id"]).count() == 0
+    assert with_signatures(docs.limit(0), {"found": "text"}).count() == 0
