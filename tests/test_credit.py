@@ -10,7 +10,7 @@ from support import assert_same, duck
 
 from monthpanel import jobs
 from monthpanel.functions.periods import month_range_text
-from monthpanel.operators import credit, lineage, note_kinds
+from monthpanel.operators import credit, lineage, note_kinds, reconcile
 from monthpanel.operators.consolidate import person_month_panel
 from monthpanel.operators.standardize import amount_names
 from monthpanel.plans import refresh
@@ -109,6 +109,23 @@ def test_pay_around_notes(spark):
     assert got == {"paid #.": (2, 0.4, 0.05), "more.": (1, 0.3, 0.0), None: (1, 0.0, 0.2)}
 
 
+def test_sums_of_pay_are_exact(spark):
+    parts = [("1,12345678", "0,00", "0,00", "0,00", "0,00", "1,12345678"), ("0,10", "0,20", "-0,30", "0", "0", "0,00"), ("100,00", "0", "-10,00", "0", "0", "89,99")]
+    parts += [("1,005", "0", "0", "0", "0", "0"), ("9" * 30, "0", "0", "0", "0", "9" * 30), ("1", None, "0", "0", "0", "1"), ("1", "-", "0", "0", "0", "1")]
+    names = ", ".join(f"{c} string" for c in (*reconcile.PARTS, reconcile.NET))
+    lines = spark.createDataFrame([(i, "2025-09", "p", *x) for i, x in enumerate(parts)], f"line_id long, posicao string, id_servidor_portal string, {names}")
+    got = {r[0]: tuple(r)[3:] for r in reconcile.net_pay_reconciliation(lines).collect()}
+    assert got == {
+        0: (1.12345678, 1.12345678, 0.0, True),
+        1: (0.0, 0.0, 0.0, True),
+        2: (90.0, 89.99, -0.01, False),
+        3: (1.005, 0.0, -1.01, False),
+        4: (1e30, 1e30, 0.0, True),
+        5: (None, 1.0, None, None),
+        6: (None, 1.0, None, None),
+    }
+
+
 @pytest.fixture(scope="module")
 def late_file(spark):
     """Lines of two payroll files and a leave file, of which the last two landed later."""
