@@ -55,9 +55,10 @@ def matching_rule(host: str, path: str, rules=RULES) -> Column:
     return found
 
 
-def host_links(pages: DataFrame, host: str, html: str) -> DataFrame:
+def host_links(pages: DataFrame, host: str, html: str, *, reverse: bool = False) -> DataFrame:
     """(source, target, weight): the share of a host's outgoing links that lead to another host.
 
+    With ``reverse`` every link is turned round first, so that a host shares out among those that link to it.
     Links within a host, which relative ones are, carry nothing to other hosts.
     """
     links = (
@@ -66,6 +67,8 @@ def host_links(pages: DataFrame, host: str, html: str) -> DataFrame:
         .select("source", host_of(F.regexp_replace("url", "^//", "http://")).alias("target"))
         .where("source != '' and target != '' and source != target")
     )
+    if reverse:
+        links = links.select(F.col("target").alias("source"), F.col("source").alias("target"))
     counted = links.groupBy("source", "target").agg(F.count("*").alias("links"))
     totals = counted.groupBy("source").agg(F.sum("links").alias("all_links"))
     return counted.join(totals, "source").select("source", "target", (F.col("links") / F.col("all_links")).alias("weight"))
@@ -108,7 +111,7 @@ def judge_urls(
     seeds = hosts.join(F.broadcast(totals), "kind").select("kind", "host", (1 / F.col("n")).alias("seed"))
 
     forward = host_links(found, "host", "html")
-    backward = host_links(found, "host", "html").select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
+    backward = host_links(found, "host", "html", reverse=True)
     links = stored(forward.select(F.lit("trust").alias("kind"), "*").union(backward.select(F.lit("distrust").alias("kind"), "*")))
     scores = propagate(seeds, links, rounds)
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from monthpanel.llm.url_filter import judge_urls, propagate
+from monthpanel.llm.url_filter import host_links, judge_urls, propagate
 
 
 def page(i, url, *links):
@@ -48,6 +48,12 @@ def test_links_carry_trust_forward_and_distrust_back(spark):
     assert got[4].trust > 0 and got[2].distrust > 0 and got[5].trust is None
 
 
+def test_reversed_links_share_out_what_a_host_receives(spark):
+    rows = [("a", '<a href="http://bad.net/1">'), ("b", '<a href="http://bad.net/2"> <a href="//bad.net/3">'), ("b", '<a href="http://bad.net/"><a href="http://c.io/">')]
+    links = host_links(spark.createDataFrame(rows, "host string, html string"), "host", "html", reverse=True)
+    assert {tuple(r) for r in links.collect()} == {("bad.net", "a", 0.25), ("bad.net", "b", 0.75), ("c.io", "b", 1.0)}
+
+
 def test_scores_match_a_plain_power_iteration(spark):
     links = [("a", "b", 0.5), ("a", "c", 0.5), ("b", "a", 1.0), ("c", "b", 1.0)]
     score = {"a": 1.0}
