@@ -49,6 +49,7 @@ from monthpanel.operators.window import (
     window_for,
 )
 from monthpanel.plans import merge, refresh
+from monthpanel.streaming import income_alerts
 from monthpanel.streaming import ingest as streaming
 from monthpanel.plans.layers import read_months, replace_table
 from monthpanel.plans.versions import GoldVersions, files_of
@@ -714,6 +715,15 @@ def stream_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     return streaming.current_gold(spark, store)
 
 
+def stream_income_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Persons whose pay drops sharply or stops, from payroll lines read as a stream."""
+    base = lake_for(spark, root, "stream_income_alerts")
+    lines = streaming.read_stream(spark, root, "payroll_lines.parquet")
+    updates = os.path.join(base, "updates")
+    income_alerts.stream_income_alerts(lines, updates, os.path.join(base, "_checkpoint"))
+    return income_alerts.current_income_alerts(spark, updates)
+
+
 # --- purpose-built analyses ---------------------------------------------------------------
 
 

@@ -11,7 +11,8 @@ from monthpanel.operators.consolidate import GOLD_WINDOW_PANEL_SQL
 from monthpanel.operators.rollups import LEAVE_ROLLUP_SQL
 from monthpanel.plans import refresh
 from monthpanel.sources.tables import read_domain, read_table
-from monthpanel.specs import DOMAINS, LEAVE
+from monthpanel.specs import DOMAINS, LEAVE, PAYROLL
+from monthpanel.streaming import income_alerts
 from monthpanel.streaming import ingest as streaming
 
 
@@ -82,3 +83,38 @@ def test_stream_gold_tracks_arrivals(spark, tiny, tmp_path, staged_landed):
         _move_in(parts[i:i + 1], arrivals)
         streaming.stream_gold(spark, streaming.read_stream(spark, arrivals, "*.parquet", 1), lines, store, ckpt)
     assert_same(streaming.current_gold(spark, store), duck(tiny), GOLD_WINDOW_PANEL_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_income_alerts_in_any_order(spark, tmp_path, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    pay = read_domain(spark, root, PAYROLL)
+    parts = _stage(pay.withColumn("_h", F.xxhash64(*pay.columns)), str(tmp_path / "stage"), 4, ["_h"])
+    arrivals, updates, ckpt = (str(tmp_path / n) for n in ("arrivals", "updates", "ckpt"))
+    for some in (parts[:3], parts[3:], []):
+        _move_in(some, arrivals)
+        income_alerts.stream_income_alerts(streaming.read_stream(spark, arrivals, "*.parquet", 1), updates, ckpt)
+    assert_same(income_alerts.current_income_alerts(spark, updates), duck(root), income_alerts.INCOME_ALERTS_SQL)
+
+
+def test_income_alerts_come_early_and_go_when_refuted(spark, tmp_path):
+    # made-up pay: person 1 earns 100 a month and then 60, person 2 has no line in April at first
+    arrivals, updates, ckpt = (str(tmp_path / n) for n in ("arrivals", "updates", "ckpt"))
+    columns = ["id_servidor_portal", "posicao", *PAYROLL.amount_columns]
+
+    def arrive(name, *pay):
+        rows = [(who, month, "1,00", net, None, None, None) for who, month, net in pay]
+        lines = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+        lines.coalesce(1).write.parquet(str(tmp_path / name))
+        _move_in([str(tmp_path / name)], arrivals)
+        income_alerts.stream_income_alerts(streaming.read_stream(spark, arrivals, "*.parquet"), updates, ckpt)
+        return sorted(map(tuple, income_alerts.current_income_alerts(spark, updates).collect()))
+
+    months = ("2025-01", "2025-02", "2025-03")
+    assert arrive("a", *[(who, m, "100,00") for who in ("1", " 2 ") for m in months], (None, "2025-04", "9,00")) == []
+    drop, unpaid = ("1", "2025-04", "drop", 100.0, 60.0), ("2", "2025-04", "unpaid", 100.0, None)
+    assert arrive("b", ("1", "2025-04", "60,00")) == [drop, unpaid]
+    # a late line of person 2, and the same line of person 1 again
+    assert arrive("c", ("2", "2025-04", "70,00"), ("1", "2025-04", "60,00")) == [drop]
+    log = spark.read.parquet(updates).where("id_servidor_portal = '1' and posicao = '2025-04' and alert = 'drop'")
+    assert log.count() == 1
