@@ -12,6 +12,8 @@ numbers the pieces of each length and looks up where each number goes.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,8 +34,14 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 #: Distinct words whose tokens a task remembers; once there are more, it starts anew.
 KNOWN_WORDS = 500_000
-#: New words that are tokenized at once.
-BATCH_WORDS = 5_000
+#: A token as little-endian bytes.
+TOKEN = struct.Struct("<I").pack
+#: Words that are tokenized as one text, and how many such texts at once.
+JOINED_WORDS, BATCH_GROUPS = 50, 100
+#: What stands between the words of such a text: a token of its own.
+BETWEEN = b"|"
+#: ASCII punctuation right after a Latin letter or a digit.
+AFTER_LETTER = re.compile(r"[!-/:-@\[-`{-~](?<=[0-9A-Za-zÀ-ÖØ-öø-ɏ].)")
 #: Text that a task turns into tokens at once.
 BLOCK_BYTES = 2 << 20
 #: What a plan says of one length: pieces from number ``first`` on go ``each`` to a sequence, from ``sequence`` on, at ``offset``.
@@ -44,22 +52,58 @@ class WordTokens:
     """Tokens of whole texts, each distinct word being tokenized once.
 
     Holds for tokenizers that drop white space and never join what it separates.
+    Where the tokenizer also ignores case and divides words before punctuation,
+    so does this, which leaves fewer distinct words.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        letters, marks = string.ascii_lowercase, string.punctuation
+        both, *apart = (self.ids(t) for t in (letters.upper() + marks, letters, marks))
+        self.divides = both.tolist() == np.concatenate(apart).tolist()
+        self.direct = self.divides and [t.id for t in self.tokenizer.model.tokenize(letters)] == apart[0].tolist()
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        between = self.ids(BETWEEN.decode())
+        self.between = int(between[0]) if len(between) == 1 else None
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def evened(self, text: bytes) -> bytes:
+        """A text with the same tokens but fewer distinct words: small letters, and a space before punctuation."""
+        small = text.lower()
+        if not self.divides or any(token in small for token in self.added):
+            return text
+        if b"\xcc" not in text and b"\xcd" not in text:  # U+0300 to U+037F: some join small letters but not capital ones
+            text = small
+        return AFTER_LETTER.sub(r" \g<0>", text.decode()).encode()
+
+    def learn(self, words: list[bytes]) -> None:
+        """Tokenize words: those of small letters a to z by the model alone, others joined and cut at the tokens between."""
+        if self.direct:
+            model, plain = self.tokenizer.model, [w for w in words if w.isalpha() and w.islower()]
+            self.known.update((w, b"".join(TOKEN(t.id) for t in model.tokenize(w.decode()))) for w in plain)
+            words = [w for w in words if w not in self.known]
+        alone = [w for w in words if self.between is None or BETWEEN in w]
+        others = [w for w in words if self.between is not None and BETWEEN not in w]
+        groups = [[w] for w in alone] + [others[i : i + JOINED_WORDS] for i in range(0, len(others), JOINED_WORDS)]
+        for some in (groups[i : i + BATCH_GROUPS] for i in range(0, len(groups), BATCH_GROUPS)):
+            texts = [(b" " + BETWEEN + b" ").join(group).decode() for group in some]
+            for group, found in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4")
+                cuts = 4 * np.flatnonzero(ids == self.between) if len(group) > 1 else np.empty(0, int)
+                starts, ends = [0, *(cuts + 4).tolist()], [*cuts.tolist(), 4 * len(ids)]
+                data = ids.tobytes()
+                self.known.update((w, data[start:end]) for w, start, end in zip(group, starts, ends, strict=True))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """The tokens of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.split() for text in texts]
+        split = [self.evened(text).split() for text in texts]
         words = set(chain.from_iterable(split))
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(words.difference(self.known))
-        for part in (new[i : i + BATCH_WORDS] for i in range(0, len(new), BATCH_WORDS)):
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(part, found))
+        self.learn(list(words.difference(self.known)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -49,7 +49,8 @@ def test_pairs_and_triples_close_gaps_exactly():
 
 def test_words_tokenized_alone_give_the_tokens_of_the_text():
     rng = random.Random(1)
-    odd = ["Ab", "'s", "it's", "ΟΔΟΣ", "é", "́x", " ", "a b", "<|endoftext|>", "x<|startoftext|>Y", "\x1f", "12", "...", "ß", "İ", "語彙", "̸="]
+    odd = ["Ab", "'s", "it's", "ΟΔΟΣ", "é", "́x", " ", "a b", "<|endoftext|>", "x<|startoftext|>Y", "\x1f", "12", "...", "ß", "İ", "語彙", "̸=",
+           "don't.", "Été!?", "H̱i.", "<|ENDOFTEXT|>", "a|B|", "|", "».", "x'", "n° 5°."]
     whole, by_word = Tokenizer.from_file(TOKENIZER), WordTokens(TOKENIZER)
     texts = ["".join(rng.choice(odd) + rng.choice([" ", "\n", "\t ", "  "]) for _ in range(rng.randrange(12))) for _ in range(300)]
     for text, ids in zip(texts, by_word([t.encode() for t in texts])):
