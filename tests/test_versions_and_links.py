@@ -47,6 +47,7 @@ def test_a_failed_write_leaves_the_current_version(spark, tiny, tmp_path):
 def test_stored_gold_follows_its_inputs(spark, tiny, tmp_path):
     root = tmp_path / "tables"
     shutil.copytree(tiny, root)
+    root.chmod(0o755)
     pay = spark.read.parquet(f"{tiny}/payroll_lines.parquet")
     first = {r.posicao for r in jobs.gold_preview(spark, str(root), 10_000).collect()}
     assert max(first) == "2025-12" and len(jobs.GoldVersions(spark, jobs.lake_for(spark, str(root), "gold_current")).all()) == 1
