@@ -41,8 +41,8 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 FEATURES = ("kind", "length", "digits", "letters", "marks", "groups", "longest", "blank_before", "blank_after")
 #: Matches whose places are added up in one array.
 BLOCK_MATCHES = 128
-#: About so many documents are searched for training proposals.
-TRAINING_DOCS = 20_000
+#: Margins are told apart in steps of this size.
+MARGIN_STEP = 0.001
 TREES, DEPTH = 8, 3
 PRECISION = 0.98
 
@@ -170,38 +170,39 @@ class PiiModel:
         return scored[0] >= self.threshold
 
 
-def train(docs: DataFrame, *, text: str = "text", sample: int = TRAINING_DOCS, precision: float = PRECISION) -> PiiModel:
-    """Learn from the proposals in about ``sample`` of ``docs``.
+def train(docs: DataFrame, *, text: str = "text", precision: float = PRECISION) -> PiiModel:
+    """Learn from the proposals in all ``docs``.
 
     The threshold is the lowest at which, among a quarter of the proposals that
     the trees did not learn from, ``precision`` of those accepted are confirmed.
     Proposals all or none of which are confirmed teach nothing; then none is accepted.
     """
-    part = min(1.0, sample / max(1, docs.count()))
-    texts = docs.select(F.col(text).alias("text")).sample(part, seed=1).where(F.col("text").rlike("[0-9]|" + HINT["email"]))
+    texts = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9]|" + HINT["email"]))
     text = F.col("text")
     proposed = (
-        texts.select("text", spans_of(text, STRICT).alias("base"), spans_of(text, WIDE, lambda k, v: F.lit(True), SPAN + BESIDE).alias("wide"))
-        .select("text", "base", F.explode("wide").alias("x"))
+        texts.select(spans_of(text, STRICT).alias("base"), spans_of(text, WIDE, lambda k, v: F.lit(True), SPAN + BESIDE).alias("wide"))
+        .select("base", F.explode("wide").alias("x"))
         .select(
             *[f.alias(n) for n, f in zip(FEATURES, features(F.col("x")))],
             overlaps(F.col("base"), F.col("x")).cast("double").alias("label"),
             (F.pmod(F.xxhash64("x.kind", *[f"x.{f}" for f in SPAN]), F.lit(4)) == 0).alias("held_out"),
         )
+        .where(" and ".join(f"{n} is not null" for n in FEATURES))
     )
-    rows = stored(proposed.where(" and ".join(f"{n} is not null" for n in FEATURES)))
+    # proposals that look alike are one row, which weighs as much as they do together
+    rows = stored(proposed.groupBy(*FEATURES, "label", "held_out").agg(F.count("*").cast("double").alias("n")))
     learned = rows.where("not held_out")
     if learned.select("label").distinct().count() < 2:
         return PiiModel()
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(vectors.transform(learned))
-    margin = tree_score(trees, F.array(*FEATURES)).alias("margin")
-    by_margin = rows.where("held_out").select(margin, "label").groupBy("margin").agg(F.sum("label"), F.count("*"))
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="n").fit(vectors.transform(learned))
+    step = F.floor(tree_score(trees, F.array(*FEATURES)) / MARGIN_STEP).alias("step")
+    by_step = rows.where("held_out").select(step, "label", "n").groupBy("step").agg(F.sum(F.col("label") * F.col("n")), F.sum("n"))
     confirmed, accepted, threshold = 0, 0, float("inf")
-    for value, right, n in sorted(by_margin.collect(), reverse=True):
+    for value, right, n in sorted(by_step.collect(), reverse=True):
         confirmed, accepted = confirmed + right, accepted + n
         if confirmed >= precision * accepted:
-            threshold = value
+            threshold = value * MARGIN_STEP
     return PiiModel(trees, threshold - 1e-9)
 
 

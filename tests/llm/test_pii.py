@@ -70,6 +70,14 @@ def test_trees_add_numbers_of_the_same_shape(letters):
     assert len([i for i in added if i < 1000]) <= 8
 
 
+def test_few_letters_teach_among_very_many_texts(spark, letters):
+    others = spark.range(2_000_000).selectExpr("cast(id as int) as doc_id", "'nothing' as text")
+    found = with_pii(letters, train(letters.union(others)), "found").collect()
+    added = {r.doc_id for r in found if r.found.added}
+    assert len([i for i in added if i >= 1000]) == 4
+    assert len([i for i in added if i < 1000]) <= 8
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, "é a@b.co, 5.5.5.5!", "x"), (2, "nothing", None), (None, None, None), (1, "é a@b.co, 5.5.5.5!", "x")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, pii string")
