@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from support import assert_same, duck
 
+from monthpanel import jobs
 from monthpanel.operators.consolidate import GOLD_WINDOW_PANEL_SQL
 from monthpanel.operators.rollups import LEAVE_ROLLUP_SQL
 from monthpanel.plans import refresh
@@ -118,3 +119,14 @@ def test_income_alerts_come_early_and_go_when_refuted(spark, tmp_path):
     assert arrive("c", ("2", "2025-04", "70,00"), ("1", "2025-04", "60,00")) == [drop]
     log = spark.read.parquet(updates).where("id_servidor_portal = '1' and posicao = '2025-04' and alert = 'drop'")
     assert log.count() == 1
+
+
+@pytest.mark.parametrize("job, sql", [
+    (jobs.stream_bronze_ingest, refresh.STREAM_BRONZE_INGEST_SQL),
+    (jobs.stream_leave_counts, LEAVE_ROLLUP_SQL),
+    (jobs.stream_income_alerts, income_alerts.INCOME_ALERTS_SQL),
+])
+def test_stream_jobs_read_tables_of_several_files(spark, tiny, tmp_path, job, sql):
+    for name in ("landed_files", *[d.table for d in DOMAINS]):
+        read_table(spark, tiny, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same(job(spark, str(tmp_path)), duck(tiny), sql)
