@@ -125,6 +125,7 @@ def test_income_alerts_come_early_and_go_when_refuted(spark, tmp_path):
     (jobs.stream_bronze_ingest, refresh.STREAM_BRONZE_INGEST_SQL),
     (jobs.stream_leave_counts, LEAVE_ROLLUP_SQL),
     (jobs.stream_income_alerts, income_alerts.INCOME_ALERTS_SQL),
+    (jobs.stream_gold_refresh, GOLD_WINDOW_PANEL_SQL),
 ])
 def test_stream_jobs_read_tables_of_several_files(spark, tiny, tmp_path, job, sql):
     for name in ("landed_files", *[d.table for d in DOMAINS]):
