@@ -1,84 +1,75 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of words weighted by how often they stand in it. For every
-sample each word draws two gamma variates and a shift, all fixed by the word
-alone, and the word with the smallest resulting value is the sample (Ioffe
-2010). Two texts have the same sample with a probability equal to their
-generalised Jaccard similarity: the sum of the smaller weights over the sum of
-the larger ones. Texts share most of their words, so tasks draw once for each
-distinct word and weight of a block of texts.
+A text is a set of words weighted by how often they stand in it: each word is as
+many units as its weight. Every unit throws one dart per round, always the same
+ones, at a random sample, and a sample keeps the first dart that hits it. Two
+texts have the same sample with a probability equal to their generalised Jaccard
+similarity: the sum of the smaller weights over the sum of the larger ones. A
+text throws until all samples are hit, so a long text needs a single round.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from monthpanel.llm.common import text_blocks, with_column
 
 #: A similarity of 0.8 is estimated with a standard error of 0.035.
 SAMPLES = 128
-#: Text whose words draw together, and pairs of a text and a word that are compared at once.
-BLOCK_BYTES, TOGETHER = 2 << 20, 1 << 15
-#: A sample's value, shifted to be positive and in steps of 2**-23, fills 31 bits.
-SHIFT, STEPS = 128.0, float(1 << 23)
-LOW_32 = np.uint64((1 << 32) - 1)
-#: Terms that draw at once, few enough for a core's own memory.
-DRAWN = 128
-
-
-def _mixed(x: np.ndarray, factor: int) -> np.ndarray:
-    return (x ^ (x >> np.uint64(31))) * np.uint64(factor)
-
-
-def _uniform(bits: np.ndarray) -> np.ndarray:
-    """The last 32 bits as a number between 0 and 1, both excluded."""
-    return ((bits & LOW_32).astype(np.float64) + 0.5) * (1 / (1 << 32))
-
-
-def _draws(terms: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
-    """Each weighted term's value per sample, with 32 bits that name the term and its weight step."""
-    out, log_weight = np.empty((len(terms), samples), np.int64), np.log(weights)
-    seeds = np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for at in range(0, len(terms), DRAWN):
-        term = terms[at : at + DRAWN, None]
-        one = _mixed(_mixed(term + seeds, 0xBF58476D1CE4E5B9), 0x94D049BB133111EB)
-        two = _mixed(one, 0xD6E8FEB86659FD93)
-        rate = -np.log(_uniform(one >> np.uint64(32)) * _uniform(one))
-        start = -np.log(_uniform(two >> np.uint64(32)) * _uniform(two))
-        shift = _uniform(_mixed(two, 0xA0761D6478BD642F) >> np.uint64(32))
-        step = np.floor(log_weight[at : at + DRAWN, None] / rate + shift)
-        value = np.log(start) - rate * (step - shift + 1)
-        name = (term >> np.uint64(32)) + step.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B1)
-        out[at : at + DRAWN] = ((value + SHIFT) * STEPS).astype(np.int64) << 32 | (name & LOW_32).view(np.int64)
-    return out
-
-
-def sample_texts(texts: list[bytes], samples: int = SAMPLES) -> np.ndarray:
-    """A row of ``samples`` 32-bit names for each text."""
-    split = [t.lower().split() or [b""] for t in texts]
-    known = {word: code for code, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
-    codes = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64)
-    owner = np.repeat(np.arange(len(split)), [len(x) for x in split])
-    entries, counts = np.unique(owner * len(known) + codes, return_counts=True)
-    owner, word = np.divmod(entries, len(known))
-    pairs, pair = np.unique(counts * len(known) + word, return_inverse=True)
-    drawn = _draws(hashes[pairs % len(known)], pairs // len(known), samples)
-    least = np.full((len(split), samples), np.iinfo(np.int64).max)
-    for at in range(0, len(pair), TOGETHER):
-        mine = owner[at : at + TOGETHER]
-        first = np.flatnonzero(np.diff(mine, prepend=-1))
-        found = np.minimum.reduceat(drawn[pair[at : at + TOGETHER]], first)
-        least[mine[first]] = np.minimum(least[mine[first]], found)
-    return least & ((1 << 32) - 1)
+#: Darts for each sample: with 9, one text in 60 misses a sample and throws again; with 72, one in 10**29.
+DARTS, MORE_DARTS = 9, 72
+#: A dart is a number: its sample in the first 7 bits, its round in the next 14, then bits that order darts and name them.
+ROUND_AT, ROUND_BITS = 43, 14
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _words(text: Column) -> Column:
+    """Hashes of the words, ascending; a text without words has one empty word."""
+    lower = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    words = F.filter(F.split(lower, r"[ \t-\r]+"), lambda w: w != "")
+    words = _let(words, lambda w: F.when(F.size(w) > 0, w).otherwise(F.array(F.lit(""))))
+    return F.sort_array(F.transform(words, lambda w: F.xxhash64(w)))
+
+
+def _units(words: Column) -> Column:
+    """A hash for each unit of the ascending ``words``: equal words are the first, second and further units of one."""
+    places = F.sequence(F.lit(0), F.size(words) - 1)
+    starts = F.filter(places, lambda i: (i == 0) | (F.get(words, i) != F.get(words, i - 1)))
+
+    def of_word(starts: Column) -> Column:
+        last = lambda k: F.coalesce(F.get(starts, k + 1), F.size(words)) - 1
+        return F.transform(starts, lambda at, k: F.transform(F.sequence(at, last(k)), lambda i: F.xxhash64(F.get(words, i), i - at)))
+
+    return F.flatten(_let(starts, of_word))
+
+
+def _first_hits(units: Column, samples: int, darts: int) -> Column:
+    """The first dart that hits each sample, when ``darts`` are thrown for each."""
+    sample_at = 64 - (samples.bit_length() - 1)
+    of_dart = F.lit(~(((1 << ROUND_BITS) - 1) << ROUND_AT))
+    last = F.ceil(F.lit(darts * samples) / F.size(units)) - 1
+    rounds = F.sequence(F.lit(0).cast("long"), F.shiftleft(last, ROUND_AT), F.lit(1 << ROUND_AT))
+    thrown = F.transform(rounds, lambda r: F.transform(units, lambda u: F.xxhash64(u, r).bitwiseAND(of_dart).bitwiseOR(r)))
+    other = lambda x, y: F.shiftrightunsigned(x.bitwiseXOR(y), sample_at) != 0
+    return _let(F.sort_array(F.flatten(thrown)), lambda all: F.filter(all, lambda x, i: (i == 0) | other(x, F.get(all, i - 1))))
+
+
+def signature(text: str | Column, samples: int = SAMPLES) -> Column:
+    """An array with a 32-bit name for each sample of a text; ``samples`` is a power of two up to 128."""
+    text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+
+    def hits(units: Column) -> Column:
+        few = _first_hits(units, samples, DARTS)
+        return _let(few, lambda x: F.when(F.size(x) == samples, x).otherwise(_first_hits(units, samples, MORE_DARTS)))
+
+    found = _let(_let(_words(text), _units), hits)
+    return F.transform(found, lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)))
 
 
 def with_signatures(docs: DataFrame, results: dict[str, str], samples: int = SAMPLES) -> DataFrame:
@@ -89,19 +80,7 @@ def with_signatures(docs: DataFrame, results: dict[str, str], samples: int = SAM
     null, empty or blank text is a text of one empty word, like only to its own
     kind. All rows and other columns stay.
     """
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, *others = results.values()
-        for part, texts in text_blocks(batches, first, BLOCK_BYTES):
-            for column in others:
-                texts += [t or b"" for t in part.column(column).cast(pa.binary()).to_pylist()]
-            values = sample_texts(texts, samples).reshape(len(results), -1)
-            offsets = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * samples)
-            for name, mine in zip(results, values):
-                part = with_column(part, name, pa.ListArray.from_arrays(offsets, pa.array(mine)))
-            yield part
-
-    return docs.mapInArrow(add, T.StructType([*docs.schema.fields, *[T.StructField(n, T.ArrayType(T.LongType())) for n in results]]))
+    return docs.select("*", *[signature(docs[text], samples).alias(name) for name, text in results.items()])
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:

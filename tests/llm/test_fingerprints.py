@@ -35,3 +35,11 @@ def test_odd_texts(spark):
     assert prints[0] == prints[1] and prints[2] == prints[3] == prints[4]
     assert len(set(prints.values())) == 4
     assert with_signatures(docs.limit(0), {"found": "text"}).count() == 0
+
+
+def test_every_sample_is_hit_without_python_workers(spark):
+    """Texts of these lengths often miss a sample with their first darts."""
+    docs = spark.range(3000).select(F.concat_ws(" ", F.transform(F.sequence("id", F.col("id") * 2 % 97 + F.col("id")), lambda x: x.cast("string"))).alias("text"))
+    found = with_signatures(docs, {"found": "text"})
+    assert found.where(F.size("found") != SAMPLES).count() == 0
+    assert not {"MapInArrow", "ArrowEvalPython", "BatchEvalPython"} & set(found._jdf.queryExecution().executedPlan().toString().replace("(", " ").split())
