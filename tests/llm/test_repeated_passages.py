@@ -33,6 +33,16 @@ def test_repeated_starts():
         assert got == repeats(texts, size)
 
 
+def test_repeats_are_compared_by_eight_bytes_at_once():
+    """Repeats that differ from their neighbours in a single byte, at every place of a string."""
+    text = bytes(random.Random(2).choices(range(256), k=21))
+    for size in (8, 13, 21):
+        texts = [text, text] + [text[:i] + bytes([text[i] ^ 1]) + text[i + 1 :] for i in range(21)]
+        got = {(k, int(i)) for k, at in enumerate(repeated_starts(texts, size)) for i in at}
+        assert got == repeats(texts, size)
+    assert [int(x) for x in repeated_passages._numbers(np.frombuffer(b"ab\xff", np.uint8), 2)] == [0x6261, 0xFF62, 0xFF]
+
+
 def test_removed_bytes_match_a_table_of_all_strings(spark):
     rng = random.Random(7)
     make = lambda n: "".join(rng.choices("abcdé \n", k=n))
