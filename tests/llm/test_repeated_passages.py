@@ -69,6 +69,18 @@ def test_removed_bytes_match_a_table_of_all_strings(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_that_repeat_every_so_many_bytes(spark):
+    """Every period, also the one at which each string has its anchor once, and copies of such texts."""
+    rng, size = random.Random(3), 24
+    loops = ["".join(rng.choices("abcdefgh", k=n)) for n in range(1, 40) for _ in range(3)]
+    texts = [(x * 80)[: len(x) + size + rng.randrange(40)] for x in loops]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, size=size, choices=8).collect()}
+    raw = [t.encode() for t in texts]
+    gone = {(k, i + j) for k, i in repeats(raw, size) for j in range(size)}
+    assert found == {k: bytes(b for i, b in enumerate(t) if (k, i) not in gone) for k, t in enumerate(raw)}
+
+
 def test_a_passage_of_many_documents_is_not_sorted_in_one_place(spark, monkeypatch):
     rng, limit = random.Random(5), 1500
     make = lambda n: "".join(rng.choices("abcdefgh", k=n))
