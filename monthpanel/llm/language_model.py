@@ -25,7 +25,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +35,8 @@ from monthpanel.session import stored
 
 STRENGTH, DISCOUNT = 1.0, 0.75
 SWEEPS, BURN_IN = 6, 2
+#: Text of a block: a block with all that is known of its words and pairs is one row, so this bounds a task's memory.
+BLOCK_BYTES = 8 << 20
 #: Distinct words or pairs that one task brings together, about.
 BUCKET_ENTRIES = 3_000_000
 #: Customers of a slice of a large restaurant.
@@ -95,6 +97,15 @@ def _unpacked(data: bytes, kind) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def _packed_names(names: np.ndarray) -> bytes:
+    """Ascending names as their differences, which are small within a restaurant."""
+    return _packed(np.diff(names, prepend=np.uint64(0)))
+
+
+def _unpacked_names(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
     fields = [x.split() for x in schema.split(", ")]
     kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "double": pa.float64(), "boolean": pa.bool_()}
@@ -112,10 +123,10 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenized(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """A row per block of texts: tokens as places in the block's distinct words."""
     block = TaskContext.get().partitionId() << 32
-    for part, texts in text_blocks(batches, "text"):
+    for part, texts in text_blocks(batches, "text", limit):
         split = [t.lower().split() for t in texts]
         sizes = np.array([len(x) + 1 for x in split], np.int64)
         coded = pa.array([w for x in split for w in x], pa.binary()).dictionary_encode()
@@ -135,9 +146,9 @@ def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block += 1
 
 
-def _owned(owner: np.ndarray) -> dict[int, np.ndarray]:
-    """The places of every bucket's entries."""
-    order = np.argsort(owner, kind="stable")
+def _owned(owner: np.ndarray, names: np.ndarray) -> dict[int, np.ndarray]:
+    """The places of every bucket's entries, by ascending name."""
+    order = np.lexsort((names, owner))
     first = np.flatnonzero(np.diff(owner[order], prepend=-1))
     return dict(zip(owner[order][first].tolist(), np.split(order, first[1:])))
 
@@ -146,10 +157,10 @@ def _word_owner(words: np.ndarray, buckets: int) -> np.ndarray:
     return (words % np.uint64(buckets)).astype(np.int64)
 
 
-def _send(block: int, owner: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+def _send(block: int, owner: np.ndarray, names: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """A message to every bucket with the names, counts, priors and sizes of its entries."""
-    for bucket, at in _owned(owner).items():
-        yield bucket, block, *(_packed(x[at]) for x in columns)
+    for bucket, at in _owned(owner, names).items():
+        yield bucket, block, _packed_names(names[at]), *(_packed(x[at]) for x in columns)
 
 
 def _send_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -187,26 +198,25 @@ class _Slices:
 
 def _merged(messages: pd.DataFrame) -> tuple[np.ndarray, ...]:
     """A bucket's distinct names, their counts, priors and sizes, and where each block's entries are among them."""
-    columns = {
-        name: [_unpacked(x, kind) for x in messages[name]]
-        for name, kind in (("names", np.uint64), ("counts", np.int64), ("priors", np.float16), ("sizes", np.float16))
-    }
-    lengths = np.cumsum([len(x) for x in columns["names"]])[:-1]
-    names, first, entry = np.unique(np.concatenate(columns["names"]), return_index=True, return_inverse=True)
-    counts = np.bincount(entry, np.concatenate(columns["counts"]), len(names)).astype(np.int64)
-    return names, counts, *(np.concatenate(columns[x])[first] for x in ("priors", "sizes")), np.split(entry, lengths)
+    column = lambda name, kind: np.concatenate([_unpacked(x, kind) for x in messages[name]])
+    sent = [_unpacked_names(x) for x in messages["names"]]
+    lengths = np.cumsum([len(x) for x in sent])[:-1]
+    names, first, entry = np.unique(np.concatenate(sent), return_index=True, return_inverse=True)
+    del sent
+    counts = np.bincount(entry, column("counts", np.int64), len(names)).astype(np.int64)
+    return names, counts, *(column(x, np.float16)[first] for x in ("priors", "sizes")), np.split(entry, lengths)
 
 
 def _gathered(messages: pd.DataFrame) -> pd.DataFrame:
     """One message with all entries of a bucket."""
-    *entries, _ = _merged(messages)
-    return pd.DataFrame([(messages["bucket"].iloc[0], 0, *map(_packed, entries))], columns=[x.split()[0] for x in MESSAGE.split(", ")])
+    names, *entries, _ = _merged(messages)
+    return pd.DataFrame([(messages["bucket"].iloc[0], 0, _packed_names(names), *map(_packed, entries))], columns=[x.split()[0] for x in MESSAGE.split(", ")])
 
 
 def _slice_tables(batches: Iterator[pa.RecordBatch], slices: _Slices) -> Iterator[pa.RecordBatch]:
     """The tables of every slice in the gathered messages."""
     for row in _each(batches):
-        names, counts, prior = (_unpacked(row[x], k) for x, k in (("names", np.uint64), ("counts", np.int64), ("priors", np.float16)))
+        names, counts, prior = _unpacked_names(row["names"]), _unpacked(row["counts"], np.int64), _unpacked(row["priors"], np.float16)
         tables, _ = slices.seated(names, counts, 10.0 ** prior.astype(float))
         places, served = np.unique(names >> np.uint64(32), return_inverse=True)
         yield _rows(list(zip(places.tolist(), np.bincount(served, tables).tolist())), SLICE)
@@ -254,9 +264,9 @@ def _bucket(messages: pd.DataFrame, buckets: int, of_words: bool, slices: _Slice
     return pd.DataFrame(rows, columns=[x.split()[0] for x in REPLY.split(", ")])
 
 
-def _answers(replies: list[dict], owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _answers(replies: list[dict], owner: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Counts and (tables of the entry, of its restaurant) in the order of the block's entries."""
-    counts, tables, owned = np.zeros(len(owner), np.int64), np.zeros((2, len(owner)), np.float32), _owned(owner)
+    counts, tables, owned = np.zeros(len(owner), np.int64), np.zeros((2, len(owner)), np.float32), _owned(owner, names)
     for reply in replies:
         at = owned[reply["bucket"]]
         counts[at], tables[:, at] = _unpacked(reply["counts"], np.int64), _unpacked(reply["tables"], np.float32).reshape(2, -1)
@@ -269,7 +279,7 @@ class _Block:
     def __init__(self, row: dict, buckets: tuple[int, int], customers: int, types: int, all_tables: float):
         self.tokens, self.sizes = _unpacked(row["tokens"], np.int32), _unpacked(row["sizes"], np.int64)
         self.held, self.words = _unpacked(row["held_out"], bool), _unpacked(row["words"], np.uint64)
-        self.counts, tables = _answers(row["word_replies"], _word_owner(self.words, buckets[0]))
+        self.counts, tables = _answers(row["word_replies"], _word_owner(self.words, buckets[0]), self.words)
         base = (STRENGTH + DISCOUNT * all_tables) / (types + 1)
         self.single = (self.counts - DISCOUNT * tables[0].astype(float) + base) / (STRENGTH + customers)
         before = np.roll(self.tokens, 1).astype(np.int64)
@@ -291,7 +301,7 @@ class _Block:
 
     def scores(self, replies: list[dict], customers: int, types: int) -> list[np.ndarray]:
         """Per text: tokens, known tokens, base score and score."""
-        counts, tables = _answers(replies, self.owner)
+        counts, tables = _answers(replies, self.owner, self.names)
         back = (STRENGTH + DISCOUNT * tables[1].astype(float)) * self.single[self.word]
         chance = (np.maximum(counts - DISCOUNT * tables[0], 0) + back) / (STRENGTH + self.counts[self.context])
         base = np.log10((self.counts + 1) / (customers + types + 1))
@@ -308,19 +318,24 @@ def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text:
     training texts have), ``train_tokens``, ``base_score`` (single words with one
     added to each count) and ``score`` (this model). A null text is empty: one end.
     Rows without a key and repeated rows are texts like any other. Words are told
-    apart by 64-bit hashes, pairs by two 32-bit ones.
+    apart by 64-bit hashes, pairs by two 32-bit ones. The tokens stay persisted on
+    the executors' disks until the session ends or its cache is cleared.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     kind = rows.schema["id"].dataType
     schema = T.StructType([*T.StructType.fromDDL(BLOCK).fields, T.StructField("ids", T.ArrayType(kind))])
-    blocks = stored(rows.mapInArrow(_tokenized, schema))
+    # about as many partitions as blocks, so that no task gets more than a few, however many there are
+    n = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    blocks = rows.mapInArrow(lambda b, limit=BLOCK_BYTES: _tokenized(b, limit), schema).repartition(n, "block")
+    # what is persisted keeps its partitions: blocks move once, and later only the replies are brought to them
+    blocks = blocks.persist(StorageLevel.DISK_ONLY)
     entries = blocks.agg(F.sum("entries")).first()[0] or 0
 
     few = 1 + entries // BUCKET_ENTRIES
     sent = blocks.select("block", "words", "trained").mapInArrow(lambda b: _send_words(b, few), MESSAGE)
     replies = stored(sent.groupBy("bucket").applyInPandas(lambda m: _bucket(m, few, True), REPLY))
     totals = [x or 0 for x in replies.agg(F.sum("customers"), F.sum("types"), F.sum("all_tables")).first()]
-    gathered = lambda r, name: r.groupBy("block").agg(F.collect_list(F.struct("bucket", "counts", "tables")).alias(name))
+    gathered = lambda r, name: r.repartition(n, "block").groupBy("block").agg(F.collect_list(F.struct("bucket", "counts", "tables")).alias(name))
     known = blocks.drop("trained", "entries").join(gathered(replies, "word_replies"), "block")
 
     many = 1 + 6 * entries // BUCKET_ENTRIES

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from monthpanel.llm import language_model
 from monthpanel.llm.language_model import DISCOUNT, STRENGTH, score_texts, seat
 
 
@@ -49,3 +50,20 @@ def test_words_are_backed_off_alike_in_all_slices_of_a_large_restaurant(spark):
     docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(8)
     scores = [r.score for r in score_texts(docs, F.col("doc_id") == 0).where("held_out").collect()]
     assert len(scores) == 20 and max(scores) - min(scores) < 0.001
+
+
+def test_no_task_holds_many_blocks_at_once(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"w{rng.randrange(300)}" for _ in range(200))) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    scores = lambda: {r.doc_id: (r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in score_texts(docs, F.col("doc_id") % 7 == 0).collect()}
+    whole, each = scores(), language_model._each
+
+    def few(batches):
+        for batch in batches:
+            assert batch.num_rows < 15 or "tokens" not in batch.schema.names
+            yield from each([batch])
+
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(language_model, "_each", few)
+    assert scores() == whole
