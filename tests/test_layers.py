@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthpanel import jobs
 from monthpanel.plans import refresh
-from monthpanel.plans.layers import read_months
+from monthpanel.plans.layers import empty_month, read_months, replace_months
 from monthpanel.sources.tables import read_domain, read_table
 from monthpanel.specs import DOMAINS, LEAVE, NOTES, PAYROLL
 
@@ -87,6 +87,37 @@ def test_reload_empties_a_month_without_file(spark, tiny, tmp_path):
     assert leave.where("posicao = '2025-07'").count() > 0
 
 
+def test_loading_a_file_again_reads_its_lines_once(spark, tmp_path):
+    # made-up payroll lines: the second version of the file no longer has the line of 2025-02
+    read = spark.sparkContext.accumulator(0)
+
+    def lines_of(*months):
+        def counted(month):
+            read.add(1)
+            return (1, month, "123")
+
+        rows = spark.sparkContext.parallelize(months).map(counted)
+        return {PAYROLL.name: spark.createDataFrame(rows, "file_id long, posicao string, cpf string")}
+
+    file = {"file_id": 1, "domain": PAYROLL.name, "posicao": "2025-01", "file_path": "pay.csv", "layout_columns": None}
+    store = refresh.Store(str(tmp_path))
+    refresh.ingest_bronze(store, lines_of("2025-01", "2025-02"), [file])
+    changed = refresh.ingest_bronze(store, lines_of("2025-01", "2025-01", "2025-03"), [file])
+    assert read.value == 5
+    assert changed == [(PAYROLL.name, m) for m in ("2025-01", "2025-02", "2025-03")]
+    stored = read_months(spark, store.bronze(PAYROLL)).select("posicao").collect()
+    assert sorted(r.posicao for r in stored) == ["2025-01", "2025-01", "2025-03"]
+
+
+def test_window_passes_over_an_emptied_month(spark, tmp_path):
+    store = refresh.Store(str(tmp_path))
+    silver = spark.createDataFrame([("1", "2025-04"), ("2", "2025-05"), ("3", None)], "cpf_norm string, posicao string")
+    replace_months(silver, store.silver(PAYROLL))
+    assert refresh.stored_window(spark, store) == ("2025-02", "2025-05")
+    empty_month(spark, silver.schema, store.silver(PAYROLL), "2025-05")
+    assert refresh.stored_window(spark, store) == ("2025-01", "2025-04")
+
+
 def test_refresh_is_stable_and_checked(spark, tiny, tmp_path):
     landed, lines = _inputs(spark, tiny)
     store = refresh.Store(str(tmp_path))
