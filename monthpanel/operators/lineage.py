gold_lineage: count source lines where the join has put them

Symptom: the job shuffled 207 MB for 80 MB of input.
Evidence: the largest exchange moved every joined line once more, as five rows for its five amounts, only to count repeated rows.
Fix: payroll lines are joined on key, month and one text of their amounts, and counted by the same columns, so the count needs no further shuffle. Titles are counted after their own join in the same way, and leave and note counts are final already.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 739 -> 727 s, shuffle 2.11 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 1074 -> 1141 MB; at 6 GB of input CPU 2880 -> 2663 s, shuffle 12.58 -> 7.83 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 1057 -> 1015 MB; with hot keys, at 1 GB of input CPU 704 -> 719 s, shuffle 2.03 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 1074 -> 1141 MB.

@@ -57,31 +57,33 @@ def gold_lineage(panel: DataFrame, lines: dict[str, DataFrame], landed: DataFram
     Behind the amounts stand all payroll lines of the key that carry the very
     amounts of gold; behind the occupation, registry lines with that title;
     behind the two counts, the lines they count. Hot keys are spread, because
-    payroll lines are joined on their amounts too.
+    payroll lines are joined on their amounts too. Rows are counted where the
+    joins have put them, so each is moved once.
     """
-    value = lambda column, text: F.struct(F.lit(column).alias("gold_column"), text.alias("source_text"))
     none = F.lit(None).cast("string")
 
     pay, nums = lines[PAYROLL.name], amount_names()
-    parsed = pay.select(cpf_key(PAYROLL, pay).alias(KEY), MONTH, "file_id", *GOLD_AMOUNTS, *[amount_of(pay, c).alias(n) for c, n in zip(GOLD_AMOUNTS, nums)])
-    gold = panel.select(*[F.col(c).alias(f"gold_{c}") for c in (*KEYS, *nums)])
-    same = F.col(MONTH) == F.col(f"gold_{MONTH}")
-    for c in (KEY, *nums):
-        same &= F.col(c).eqNullSafe(F.col(f"gold_{c}"))
-    amounts = F.explode(F.array(*[value(n, F.col(c)) for c, n in zip(GOLD_AMOUNTS, nums)]))
-    parts = [parsed.join(gold, same).select(*KEYS, "file_id", amounts.alias("v"))]
-
-    reg = lines[REGISTRY.name]
+    # the amounts as one text, with 0 for -0, and an empty key for a null one: plain columns to join and to count by
+    amounts = lambda values: F.concat_ws("|", *[F.coalesce((v + F.lit(0.0)).cast("string"), F.lit("")) for v in values])
+    by = [*KEYS, "amounts"]
+    parsed = pay.select(F.coalesce(cpf_key(PAYROLL, pay), F.lit("")).alias(KEY), MONTH, "file_id", *GOLD_AMOUNTS, amounts([amount_of(pay, c) for c in GOLD_AMOUNTS]).alias("amounts"))
+    gold = panel.select(F.coalesce(KEY, F.lit("")).alias(KEY), MONTH, amounts([F.col(n) for n in nums]).alias("amounts"))
+    texts = F.explode(F.array(*[F.struct(F.lit(n).alias("gold_column"), F.col(c).alias("source_text")) for c, n in zip(GOLD_AMOUNTS, nums)]))
+    paid = parsed.join(gold, by).select(*by, "file_id", texts.alias("v")).select(*by, "file_id", "v.*")
+    paid = paid.groupBy(*by, "gold_column", "file_id", "source_text").agg(F.count("*").alias("lines"))
+    parts = [paid.withColumn(KEY, F.nullif(F.col(KEY), F.lit(""))).drop("amounts")]
+
+    reg, group = lines[REGISTRY.name], [*KEYS, "grupo_ocupacao"]
     title = REGISTRY.occupation_text(reg)
-    titled = reg.select(cpf_key(REGISTRY, reg).alias(KEY), MONTH, "file_id", upper_label(title).alias("grupo_ocupacao"), title.alias("title"))
-    parts.append(titled.join(panel.select(*KEYS, "grupo_ocupacao"), [*KEYS, "grupo_ocupacao"]).select(*KEYS, "file_id", value("grupo_ocupacao", F.col("title")).alias("v")))
+    titled = reg.select(cpf_key(REGISTRY, reg).alias(KEY), MONTH, "file_id", upper_label(title).alias("grupo_ocupacao"), title.alias("source_text"))
+    named = titled.join(panel.select(*group), group).groupBy(*group, "file_id", "source_text").agg(F.count("*").alias("lines"))
+    parts.append(named.drop("grupo_ocupacao").withColumn("gold_column", F.lit("grupo_ocupacao")))
 
     for spec, column in ((LEAVE, "qtd_registros_afastamento"), (NOTES, "qtd_observacoes")):
         df = lines[spec.name]
         counted = df.select(cpf_key(spec, df).alias(KEY), MONTH, "file_id").groupBy(*KEYS, "file_id").agg(F.count("*").alias("lines"))
-        parts.append(counted.join(panel.select(*KEYS), list(KEYS)).select(*KEYS, "file_id", value(column, none).alias("v"), "lines"))
+        parts.append(counted.join(panel.select(*KEYS), list(KEYS)).withColumns({"gold_column": F.lit(column), "source_text": none}))
 
-    rows = parts[0].unionByName(parts[1]).withColumn("lines", F.lit(1).cast("bigint")).unionByName(parts[2]).unionByName(parts[3])
-    rows = rows.groupBy(*KEYS, "v.gold_column", "file_id", "v.source_text").agg(F.sum("lines").alias("lines"))
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
     files = landed.select("file_id", F.col("file_path").alias("source_file"))
     return rows.join(files, "file_id", "left").select(*KEYS, "gold_column", "file_id", "source_text", "source_file", "lines")

@@ -14,6 +14,7 @@ from monthpanel.operators import credit, lineage, note_kinds, reconcile
 from monthpanel.operators.consolidate import person_month_panel
 from monthpanel.operators.standardize import amount_names
 from monthpanel.plans import refresh
+from monthpanel.specs import GOLD_AMOUNTS, PAYROLL
 
 SQL = {
     "credit_training_set": credit.CREDIT_TRAINING_SET_SQL,
@@ -167,3 +168,17 @@ def test_lines_behind_gold(spark, late_file):
     assert rows[*one, "grupo_ocupacao", "Médico"] == (4, None, 1) and (*one, "grupo_ocupacao", "Zelador") not in rows
     assert rows[*one, "qtd_registros_afastamento", None] == (3, "raw/posicao=2025-01/c_Afastamentos.csv", 2)
     assert sum(k[0] is None for k in rows) == 10 and len(rows) == 28
+
+
+def test_lines_behind_gold_are_moved_once(spark, late_file):
+    landed, lines = late_file
+    # made-up payroll lines: zero and minus zero are the same amount, and a null ID is a key too
+    amounts = [f"{c} string" for c in GOLD_AMOUNTS]
+    pay = [(1, "2025-01", "1", "0,00"), (1, "2025-01", "1", "-0,00"), (1, "2025-01", None, "5"), (1, "2025-01", None, "7"), (1, "2025-01", None, "7")]
+    pay = spark.createDataFrame([(*p, None, None, None, None) for p in pay], ", ".join(["file_id long, posicao string, cpf string", *amounts]))
+    lines = {**lines, PAYROLL.name: pay}
+    found = lineage.gold_lineage(person_month_panel(*lines.values()), lines, landed)
+    rows = {(r.cpf_norm, r.source_text, r.lines) for r in found.where(F.col("gold_column") == f"{GOLD_AMOUNTS[0]}_num").collect()}
+    assert rows == {("00000000001", "0,00", 1), ("00000000001", "-0,00", 1), (None, "7", 2)}
+    above, union, _ = found._jdf.queryExecution().executedPlan().toString().partition("Union")
+    assert union and not [x for x in above.splitlines() if "Exchange hashpartitioning" in x and "posicao" in x]
