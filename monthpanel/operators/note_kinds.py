note_pay_effect: rank both changes of pay in one pass

Symptom: the job shuffled 316 MB for 50 MB of input.
Evidence: each of the two medians worked out the pay history, its neighbouring months and the notes anew, so payroll and notes were read and shuffled twice.
Fix: both changes of a case go into one exact ranking, grouped by kind and by which change it is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 966 -> 651 s, shuffle 3.22 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.33 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 134 -> 235 MB; at 6 GB of input CPU 3229 -> 2339 s, shuffle 19.16 -> 13.57 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 1.95 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 403 -> 621 MB; with hot keys, at 1 GB of input CPU 890 -> 657 s, shuffle 3.22 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.32 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 134 -> 201 MB.

@@ -12,6 +12,7 @@ from monthpanel.operators.analytics import NET, exact_percentiles
 from monthpanel.specs import MONTH
 
 PERSON = "id_servidor_portal"
+CHANGES = ("change_in_month", "change_after")
 
 
 def kinds_of(text: str | Column) -> Column:
@@ -55,11 +56,12 @@ def note_pay_effect(notes: DataFrame, panel: DataFrame) -> DataFrame:
     found = found.where(F.col(PERSON).isNotNull()).distinct()
     # notes without a sentence give no kind, but their months are not months without notes
     cases = changes.join(found.withColumn("noted", F.lit(True)), [PERSON, MONTH], "left").where("kind is not null or noted is null")
-    cases = cases.select("kind", PERSON, MONTH, "change_in_month", "change_after")
-    medians = [exact_percentiles(cases, ["kind"], c, {c: 0.5}) for c in ("change_in_month", "change_after")]
-    inside, after = medians[0].withColumnRenamed("persons", "cases"), medians[1].drop("persons")
-    both = inside.join(after.withColumnRenamed("kind", "same"), F.col("kind").eqNullSafe(F.col("same")))
-    return both.select("kind", "cases", "change_in_month", "change_after")
+    # both changes are ranked in one pass, so that the cases are worked out and moved once
+    change = F.explode(F.array(*[F.struct(F.lit(c).alias("change"), F.col(c).alias("value")) for c in CHANGES]))
+    values = cases.select("kind", PERSON, MONTH, change.alias("v")).select("kind", PERSON, MONTH, "v.*")
+    medians = exact_percentiles(values, ["kind", "change"], "value", {"median": 0.5})
+    of_change = [F.max(F.when(F.col("change") == c, F.col("median"))).alias(c) for c in CHANGES]
+    return medians.groupBy("kind").agg(F.max("persons").alias("cases"), *of_change)
 
 
 # --- expected results as SQL (DuckDB) ---------------------------------------------------

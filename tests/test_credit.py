@@ -110,6 +110,21 @@ def test_pay_around_notes(spark):
     assert got == {"paid #.": (2, 0.4, 0.05), "more.": (1, 0.3, 0.0), None: (1, 0.0, 0.2)}
 
 
+def test_pay_around_notes_reads_notes_once(spark):
+    # made-up notes and pay: one person with a note in the middle month
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(note):
+        read.add(1)
+        return note
+
+    notes = spark.createDataFrame(spark.sparkContext.parallelize([("a", "2025-02", "Paid 1.")]).map(counted), "id_servidor_portal string, posicao string, observacao string")
+    panel = [("a", "2025-01", 100.0), ("a", "2025-02", 150.0), ("a", "2025-03", 110.0)]
+    panel = spark.createDataFrame(panel, "id_servidor_portal string, posicao string, remuneracao_apos_deducoes_obrigatorias_r_num double")
+    assert [tuple(r)[:2] for r in note_kinds.note_pay_effect(notes, panel).collect()] == [("paid #.", 1)]
+    assert read.value == 1
+
+
 def test_sums_of_pay_are_exact(spark):
     parts = [("1,12345678", "0,00", "0,00", "0,00", "0,00", "1,12345678"), ("0,10", "0,20", "-0,30", "0", "0", "0,00"), ("100,00", "0", "-10,00", "0", "0", "89,99")]
     parts += [("1,005", "0", "0", "0", "0", "0"), ("9" * 30, "0", "0", "0", "0", "9" * 30), ("1", None, "0", "0", "0", "1"), ("1", "-", "0", "0", "0", "1")]
